@@ -31,8 +31,19 @@ def _ordered_struct(order, value: str, alias: str) -> Column:
     return F.struct(*fields, F.col(value).alias(alias))
 
 
+def touching(start: Column, prev_end: Column) -> Column:
+    """Break rule of back-to-back intervals: a row continues only if it starts at the previous end."""
+    return ~start.eqNullSafe(prev_end)
+
+
+def past_end(start: Column, prev_end: Column) -> Column:
+    """Break rule of half-open covers: a row continues only if it starts before the previous end."""
+    return start >= prev_end
+
+
 def _bucketed_runs(
-    df: DataFrame, key: str, order, start: str, end: str, bucket_seconds: int, distinct: bool = False
+    df: DataFrame, key: str, order, start: str, end: str, bucket_seconds: int, distinct: bool = False,
+    breaks=touching,
 ):
     """Per-row local run state plus the per-bucket summary that stitches buckets.
 
@@ -54,7 +65,7 @@ def _bucketed_runs(
         }
     )
     rows = rows.withColumn(
-        "_ls", F.when((F.col("_rn") > 1) & ~F.col(start).eqNullSafe(F.col("_prev_local")), 1).otherwise(0)
+        "_ls", F.when((F.col("_rn") > 1) & breaks(F.col(start), F.col("_prev_local")), 1).otherwise(0)
     ).withColumn("_run", F.sum("_ls").over(running))
 
     wb = Window.partitionBy(key).orderBy("_b")
@@ -73,7 +84,7 @@ def _bucketed_runs(
         "_first_is_start",
         F.when(
             F.col("_prev_bucket_end").isNull()
-            | ~F.col("_first_start").eqNullSafe(F.col("_prev_bucket_end")),
+            | breaks(F.col("_first_start"), F.col("_prev_bucket_end")),
             1,
         ).otherwise(0),
     )
@@ -97,6 +108,7 @@ def label_runs(
     end: str = "end_time",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     distinct: bool = False,
+    breaks=touching,
 ) -> DataFrame:
     """Label each row with its neighbours and session in the per-key order.
 
@@ -105,8 +117,11 @@ def label_runs(
     next row, NULL on the last row), ``is_start`` (first row, or start differs
     from the previous end: a gap or an overlap) and ``session_number``
     (1, 2, ... per key).  With ``distinct`` exact repeated rows count once.
+    ``breaks(start, prev_end)`` decides when a row opens a new session; the
+    previous end is the end of the previous row in ``order``, which must not
+    decrease along that order.
     """
-    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct)
+    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct, breaks)
     j = rows.join(buckets, [key, "_b"])
     first = F.col("_rn") == 1
     out = j.withColumns(
