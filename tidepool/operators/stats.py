@@ -84,3 +84,46 @@ def group_mean_ratio(df: DataFrame, group: str, value: str, numerator, denominat
         F.avg(F.when(g == F.lit(numerator), F.col(value))).alias("numerator_mean"),
         F.avg(F.when(g == F.lit(denominator), F.col(value))).alias("denominator_mean"),
     ).withColumn("ratio", F.try_divide("numerator_mean", "denominator_mean"))
+
+
+def ols(df: DataFrame, target: str, features) -> tuple[list[float], float]:
+    """Ordinary least squares with an intercept: coefficients [b0, b1, ...] and R².
+
+    One distributed aggregate gathers the cross-product sums (a
+    (k+1) x (k+1) matrix, independent of the row count); the small normal
+    equations are solved on the driver, and a second aggregate measures the
+    residual and total sums of squares with the coefficients as literals.
+    """
+    import numpy as np
+
+    feats = [F.col(f).cast("double") for f in features]
+    terms = [F.lit(1.0)] + feats
+    y = F.col(target).cast("double")
+    keep = df.where(F.col(target).isNotNull())
+    for f in features:
+        keep = keep.where(F.col(f).isNotNull())
+    k = len(terms)
+    aggs = []
+    for i in range(k):
+        for j in range(i, k):
+            aggs.append(F.sum(terms[i] * terms[j]).alias(f"xx_{i}_{j}"))
+        aggs.append(F.sum(terms[i] * y).alias(f"xy_{i}"))
+    aggs.append(F.avg(y).alias("y_mean"))
+    row = keep.agg(*aggs).first()
+    xtx = np.zeros((k, k))
+    xty = np.zeros(k)
+    for i in range(k):
+        for j in range(i, k):
+            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
+        xty[i] = row[f"xy_{i}"] or 0.0
+    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    pred = F.lit(float(beta[0]))
+    for b, f in zip(beta[1:], feats):
+        pred = pred + F.lit(float(b)) * f
+    y_mean = row["y_mean"]
+    fit = keep.agg(
+        F.sum((y - pred) * (y - pred)).alias("sse"),
+        F.sum((y - F.lit(y_mean)) * (y - F.lit(y_mean))).alias("sst"),
+    ).first()
+    r2 = 1.0 - fit["sse"] / fit["sst"] if fit["sst"] else None
+    return [float(b) for b in beta], r2
