@@ -53,7 +53,7 @@ def as_of_lookup(
     lists = version_lists(versions, key, version_time, *values)
     joined = join_checked(events, lists, key, "left", row_limit)
     eligible = F.filter(F.coalesce("_versions", F.array()), lambda v: v["_t"] <= F.col(event_time))
-    pick = F.element_at(eligible, -1)
+    pick = F.try_element_at(eligible, F.lit(-1))
     picked = joined.withColumn("_pick", F.when(F.size(eligible) > 0, pick))
     return picked.withColumns(
         {version_time: F.col("_pick._t"), **{v: F.col(f"_pick.{v}") for v in values}}

@@ -69,7 +69,7 @@ def trend_outliers(df: DataFrame, values: str = "values", next_step: bool = True
     d = d.withColumns(
         {
             "_b": F.when(single, F.lit(0.0)).otherwise(F.col("_slope")),
-            "_a": F.when(single, F.element_at(v, 1)).otherwise(F.col("_intercept")),
+            "_a": F.when(single, F.try_element_at(v, F.lit(1))).otherwise(F.col("_intercept")),
         }
     )
     d = d.withColumn("_resid", F.transform("_pts", lambda p: p["y"] - (F.col("_a") + F.col("_b") * p["x"])))
@@ -80,7 +80,7 @@ def trend_outliers(df: DataFrame, values: str = "values", next_step: bool = True
     )
     x_pred = F.col("n") if next_step else F.col("n") - 1
     d = d.withColumns(
-        {"_pred": F.col("_a") + F.col("_b") * x_pred, "_last": F.element_at(v, F.greatest(F.col("n"), F.lit(1)))}
+        {"_pred": F.col("_a") + F.col("_b") * x_pred, "_last": F.try_element_at(v, F.greatest(F.col("n"), F.lit(1)))}
     )
     ok = F.col("error_reason").isNull()
     d = d.withColumns(

@@ -44,7 +44,7 @@ def ratio_buckets(lines: DataFrame, buckets: int = 3) -> DataFrame:
     f8 = X.decimal_or_null(F.get(parts, 8))
     usable = (F.size(parts) >= 9) & f4.isNotNull() & f8.isNotNull() & (f4 != 0)
     rows = lines.where(usable).select(
-        (F.pmod("ordinal", F.lit(buckets)) + 1).cast("int").alias("bucket"), (f8 / f4 * 10).alias("ratio")
+        (F.pmod("ordinal", F.lit(buckets)) + 1).cast("int").alias("bucket"), (F.try_divide(f8, f4) * 10).alias("ratio")
     )
     return rows.groupBy("bucket").agg(F.sum("ratio").alias("total"))
 
