@@ -21,9 +21,15 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 
 def time_bucket(c, seconds: int) -> Column:
-    """Index of the ``seconds``-wide bucket holding time ``c`` (epoch aligned)."""
+    """Index of the ``seconds``-wide bucket holding time ``c`` (epoch aligned).
+
+    A missing time falls in bucket 0.  The result is never NULL, so joins on
+    the bucket infer no extra filter on one side only, and Spark can reuse
+    one shuffle of the rows for every branch that reads them.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.floor(F.unix_micros(col.cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
+    micros = F.unix_micros(col.cast("timestamp"))
+    return F.coalesce(F.floor(micros / F.lit(seconds * 1_000_000)).cast("long"), F.lit(0).cast("long"))
 
 
 def _ordered_struct(order, value: str, alias: str) -> Column:
