@@ -296,3 +296,14 @@ SELECT CAST(row_number() OVER (ORDER BY timestamp, "partition", "offset") AS INT
        "partition", "offset", timestamp, key, value
 FROM r QUALIFY rank <= 1000
 """
+
+
+def avro_words_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word messages encoded as raw Avro records and decoded back (needs the spark-avro package)."""
+    from tidepool.functions.avro import avro_available, words_round_trip
+
+    if not avro_available(spark):
+        raise RuntimeError("the spark-avro package is not on the classpath")
+    recs = E.read_topics(spark, sf_dir, "words", "value")
+    words = E.decode_words(recs).where("decoded").select("partition", "offset", "word", "event_time")
+    return words_round_trip(words)
