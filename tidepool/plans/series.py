@@ -52,3 +52,61 @@ SELECT d.key, CAST(coalesce(s.m, 0) AS INTEGER) AS m,
        CASE WHEN s.m >= 2 AND s.lo <> s.hi THEN s.r2 END AS r2
 FROM dept_series d LEFT JOIN s ON s.key = d.key
 """
+
+
+def _outlier_of_group(pdf):
+    """Trend outlier of one series given as rows (key, pos, y), computed with numpy."""
+    import numpy as np
+    import pandas as pd
+
+    key = pdf["key"].iloc[0]
+    rows = pdf.dropna(subset=["pos"]).sort_values("pos")
+    ys = rows["y"].tolist()
+    n = len(ys)
+    out = {"key": key, "n": n, "slope": None, "intercept": None, "deviation": None,
+           "prediction": None, "last": None, "is_outlier": None, "error_reason": None}
+    if pdf["pos"].isna().all() and pdf["has_values"].iloc[0] is False:
+        out.update(n=0, error_reason="no_values")
+    elif any(pd.isna(y) for y in ys):
+        out["error_reason"] = "null_value"
+    elif n < 2:
+        out["error_reason"] = "too_short"
+    else:
+        train = np.array(ys[:-1], dtype=float)
+        if n == 2:
+            slope, intercept = 0.0, float(train[0])
+        else:
+            x = np.arange(n - 1, dtype=float)
+            xm, ym = x.mean(), train.mean()
+            slope = float(((x - xm) * (train - ym)).sum() / ((x - xm) ** 2).sum())
+            intercept = float(ym - slope * xm)
+        resid = train - (intercept + slope * np.arange(n - 1))
+        deviation = float(np.sqrt(((resid - resid.mean()) ** 2).mean()))
+        prediction = intercept + slope * n
+        last = float(ys[-1])
+        out.update(slope=slope, intercept=intercept, deviation=deviation, prediction=prediction,
+                   last=last, is_outlier=bool(abs(last - prediction) > 3 * deviation))
+    return pd.DataFrame([out])
+
+
+TREND_SCHEMA = (
+    "key string, n int, slope double, intercept double, deviation double, prediction double, "
+    "last double, is_outlier boolean, error_reason string"
+)
+
+
+def trend_outlier_grouped(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The next-step outlier test as user code on each series' rows (grouped map), for cross-checking.
+
+    Series arrive as long rows (key, position, value); each key's rows are
+    handed to numpy once.  The result agrees with ``trend_outlier_next_step``.
+    """
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.extend import per_key
+
+    df = read_table(spark, sf_dir, "dept_series", "key", "values")
+    long = df.select(
+        "key", F.col("values").isNotNull().alias("has_values"), F.posexplode_outer("values").alias("pos", "y")
+    )
+    return per_key(long, "key", _outlier_of_group, TREND_SCHEMA)

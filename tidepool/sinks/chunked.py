@@ -10,18 +10,13 @@ chunks by those names stay free of duplicates.
 from __future__ import annotations
 
 import os
-import sys
 import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# Ship this module's code to executors by value, so Python workers need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 RECEIPT_SCHEMA = "slice_id int, chunk_index int, n long"
 
 
