@@ -1,4 +1,3 @@
-import pyarrow as pa
 from conftest import sf_dir
 from pyspark.sql import functions as F
 
@@ -37,7 +36,3 @@ def test_map_flat_map_setup_and_stamp(spark):
     assert calls.count() == 3
     step = X.compose(lambda d: d.where("id > 1"), lambda d: X.stamp_parameter(d, "run_num", 7))
     assert [(r.id, r.run_num) for r in df.transform(step).orderBy("id").collect()] == [(2, 7), (3, 7)]
-
-
-def test_arrow_is_available():
-    assert pa.__version__
