@@ -141,3 +141,25 @@ def test_odd_tables(spark):
     odd = sf_dir("odd")
     assert_same(V.viewing_session_summary(spark, odd), duck(odd), V.SESSION_SUMMARY_SQL)
     assert_same(V.viewing_gap_to_previous(spark, odd), duck(odd), V.GAP_TO_PREVIOUS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_show_daily_audience(spark, scale):
+    base = sf_dir(scale)
+    assert_same(V.show_daily_audience(spark, base), duck(base), V.SHOW_DAILY_AUDIENCE_SQL)
+
+
+def test_ticks_cover_a_span(spark):
+    from tidepool.sources.ticks import ticks
+
+    out = [r.tick for r in ticks(spark, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 10), 2.5).collect()]
+    assert [(t - dt.datetime(2024, 1, 1)).total_seconds() for t in out] == [0.0, 2.5, 5.0, 7.5]
+
+
+def test_insert_rows_by_name(spark, scratch):
+    from tidepool.sinks.tables import insert_rows
+
+    spark.sql("DROP TABLE IF EXISTS insert_test")
+    spark.sql(f"CREATE TABLE insert_test (a INT, b STRING) USING parquet LOCATION '{scratch}/t'")
+    insert_rows(spark, "insert_test", ["b", "a"], [("x", 1), ("y's", 2)])
+    assert sorted((r.a, r.b) for r in spark.table("insert_test").collect()) == [(1, "x"), (2, "y's")]

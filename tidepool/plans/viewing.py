@@ -250,8 +250,43 @@ def show_lookup_limit(spark: SparkSession, sf_dir: str, show: str | None = None,
     return show_on_day(v, show, day)
 
 
+def show_title_key(c: str = "show_name"):
+    """A show title for grouping: surrounding spaces removed, inner runs of spaces collapsed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
+
+
+def daily_audience(intervals: DataFrame) -> DataFrame:
+    """Per day of start and show title: distinct viewers, intervals watched and bytes.
+
+    Titles that differ only in case or spacing are one show.  Distinct
+    viewers are counted from a (day, show, viewer) partial aggregate, so a
+    viewer with very many intervals adds one row per task, not its rows.
+    """
+    keyed = intervals.select(
+        F.to_date("start_time").alias("day"), show_title_key().alias("show"), "id", "bytes"
+    )
+    per_viewer = keyed.groupBy("day", "show", "id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("bytes").alias("_b")
+    )
+    return per_viewer.groupBy("day", "show").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.sum("_n").alias("intervals"),
+        F.sum("_b").cast("long").alias("bytes"),
+    )
+
+
+def show_daily_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return daily_audience(read_table(spark, sf_dir, "viewing", "id", "start_time", "show_name", "bytes"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) used by the tests.
 
+SHOW_DAILY_AUDIENCE_SQL = """
+SELECT CAST(start_time AS DATE) AS day, lower(trim(regexp_replace(show_name, '\\s+', ' ', 'g'))) AS show,
+       count(DISTINCT id) AS viewers, count(*) AS intervals, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM viewing GROUP BY 1, 2
+"""
+
 VALID_INTERVALS_SQL = """
     SELECT DISTINCT id, date_trunc('second', start_time) AS start_time,
            date_trunc('second', end_time) AS end_time, show_name, bytes

@@ -69,6 +69,21 @@ def write_table(
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({body})")
 
 
+def insert_rows(spark: SparkSession, table: str, columns, rows) -> None:
+    """Insert literal rows by column name (``INSERT INTO t (cols) VALUES ...``), values bound as parameters."""
+    cols = list(columns)
+    params = {}
+    groups = []
+    for i, row in enumerate(rows):
+        names = []
+        for j, value in enumerate(row):
+            params[f"v{i}_{j}"] = value
+            names.append(f":v{i}_{j}")
+        groups.append("(" + ", ".join(names) + ")")
+    if groups:
+        spark.sql(f"INSERT INTO {table} ({', '.join(cols)}) VALUES {', '.join(groups)}", args=params)
+
+
 def overwrite_partition(df: DataFrame, location: str, partition_cols) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (

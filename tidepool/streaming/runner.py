@@ -80,6 +80,36 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def drain(query: StreamingQuery, timeout_s: float = 60.0) -> StreamingQuery:
+    """Process all available input, then wait for one trigger that brings no new rows.
+
+    That trigger is the one in which an advanced watermark closes windows, so
+    after it returns every window that the final watermark closes has been
+    emitted.
+    """
+    import time
+
+    query.processAllAvailable()
+    seen = len(query.recentProgress)
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        progress = query.recentProgress[seen:]
+        if any(p["numInputRows"] == 0 for p in progress if isinstance(p, dict)) or any(
+            getattr(p, "numInputRows", 1) == 0 for p in progress if not isinstance(p, dict)
+        ):
+            break
+        time.sleep(0.2)
+    query.processAllAvailable()
+    if query.exception():
+        raise query.exception()
+    return query
+
+
+def console_sink(stream: DataFrame, mode: str = "append", rows: int = 20):
+    """Print each micro-batch of a stream (for watching a job by hand)."""
+    return stream.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", "false")
+
+
 def update_log_sink(folder: str):
     """A ``foreachBatch`` function writing each batch's updates to ``folder/batch=<id>``."""
 
