@@ -47,6 +47,12 @@ def past_end(start: Column, prev_end: Column) -> Column:
     return start >= prev_end
 
 
+def bucketed_rows(df: DataFrame, key: str, start: str, bucket_seconds: int, distinct: bool = False) -> DataFrame:
+    """Rows with their time bucket ``_b``, hash-partitioned on (key, bucket), optionally distinct."""
+    rows = df.withColumn("_b", time_bucket(start, bucket_seconds)).repartition(key, "_b")
+    return rows.distinct() if distinct else rows
+
+
 def _bucketed_runs(
     df: DataFrame, key: str, order, start: str, end: str, bucket_seconds: int, distinct: bool = False,
     breaks=touching,
@@ -57,9 +63,7 @@ def _bucketed_runs(
     serves ``distinct`` (the bucket is a function of the row, so exact copies
     meet in the same partition), the windows and the join back.
     """
-    rows = df.withColumn("_b", time_bucket(start, bucket_seconds)).repartition(key, "_b")
-    if distinct:
-        rows = rows.distinct()
+    rows = bucketed_rows(df, key, start, bucket_seconds, distinct)
     w = Window.partitionBy(key, "_b").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns(
@@ -202,16 +206,19 @@ def contained_in_spans(
     span_start: str = "span_start",
     span_end: str = "span_end",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    rows_bucketed: bool = False,
 ) -> DataFrame:
     """Range join: pair each span with the rows whose interval lies inside it.
 
     Spans are expanded over the time buckets they cover and equi-joined to
     rows on (key, bucket of the row's start), then the containment test is
-    applied; no key's rows meet all of its spans.
+    applied; no key's rows meet all of its spans.  With ``rows_bucketed``
+    the rows already carry ``_b`` (from :func:`bucketed_rows`), and only the
+    spans are shuffled for the join.
     """
     b = time_bucket(span_start, bucket_seconds)
     e = time_bucket(span_end, bucket_seconds)
     s = spans.withColumn("_b", F.explode(F.sequence(b, F.greatest(b, e))))
-    r = rows.withColumn("_b", time_bucket(start, bucket_seconds))
+    r = rows if rows_bucketed else rows.withColumn("_b", time_bucket(start, bucket_seconds))
     j = r.join(s, [key, "_b"])
     return j.where((F.col(start) >= F.col(span_start)) & (F.col(end) <= F.col(span_end))).drop("_b")

@@ -117,7 +117,8 @@ def literal_sessions(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKE
     spans = S.summarize_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True).select(
         "id", "session_number", F.col("session_start").alias("span_start"), F.col("session_end").alias("span_end")
     )
-    members = S.contained_in_spans(valid.distinct(), spans, "id", bucket_seconds=bucket_seconds)
+    rows = S.bucketed_rows(valid, "id", "start_time", bucket_seconds, distinct=True)
+    members = S.contained_in_spans(rows, spans, "id", bucket_seconds=bucket_seconds, rows_bucketed=True)
     out = members.groupBy("id", "session_number").agg(
         F.min("start_time").alias("group_start_time"),
         F.max("end_time").alias("group_end_time"),
