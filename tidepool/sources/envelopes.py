@@ -40,10 +40,17 @@ ENVELOPE_SCHEMA = T.StructType(
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redeliveries collapse.
 
-    This is one hash shuffle on the record id with map-side partial
-    aggregation, so copies are removed before they cross the network.
+    A redelivered record is a full copy (same id, same content), so the
+    rows are made distinct on all selected columns, which must include the
+    record id.  That runs as a hash aggregate with map-side partial
+    aggregation: copies are removed before they cross the network and no
+    sort is needed (deduplicating on the id alone would keep the first
+    payload per id in a sort-based aggregate).
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return df.distinct()
 
 
 def read_topics(spark: SparkSession, base_dir: str, topics, *columns: str) -> DataFrame:
