@@ -80,3 +80,10 @@ def header_value(headers, name: str) -> Column:
     """Text of the first header called ``name``; NULL if absent."""
     hit = F.filter(_col(headers), lambda h: h["key"] == F.lit(name))
     return utf8_text(F.get(hit, 0)["value"])
+
+
+def attributes(headers) -> Column:
+    """Message headers as a map of name to text (the attribute view of a bus message)."""
+    h = _col(headers)
+    pairs = F.transform(h, lambda x: F.struct(x["key"].alias("key"), utf8_text(x["value"]).alias("value")))
+    return F.when(h.isNotNull(), F.map_from_entries(pairs))
