@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, pattern: str, skip_header: bool = False) -> DataFrame:
     """One row per line (column ``line``) of the files matching ``pattern``.
 
-    With ``skip_header`` the first line of every file is dropped; the files
-    are still read in parallel (line numbers come from each file's own rows).
+    With ``skip_header`` the first line of every file is dropped.  Files are
+    still split and read in parallel: the header is the first row read from
+    the split that starts at byte 0 of its file, and a split is read in
+    order by one task.
     """
     df = spark.read.text(pattern).select(F.col("value").alias("line"))
     if not skip_header:
         return df
-    numbered = spark.read.option("lineSep", "\n").text(pattern).select(
-        F.col("value").alias("line"), "_metadata.file_path", F.monotonically_increasing_id().alias("_pos")
+    numbered = df.select(
+        "line",
+        "_metadata.file_path",
+        (F.col("_metadata.file_block_start") == 0).alias("_head_split"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
-    first = numbered.groupBy("file_path").agg(F.min("_pos").alias("_first"))
-    return numbered.join(first, "file_path").where(F.col("_pos") != F.col("_first")).select("line")
+    first = numbered.where("_head_split").groupBy("file_path").agg(F.min("_pos").alias("_first"))
+    return numbered.join(first, "file_path", "left").where(
+        F.col("_first").isNull() | (F.col("_pos") != F.col("_first"))
+    ).select("line")
 
 
 def read_csv(
