@@ -11,7 +11,7 @@ from tidepool.plans import text as TX
 
 SF = sf_dir("sf0.01")
 
-# Example series of 30 points each, as given with the reference pipeline's example data.
+# Two example series of 30 evenly spaced points each; the last point of the second one is a late spike.
 DEPT1 = [2.3, 4.3, 5.6, 7.6, 7.4, 11.9, 10.9, 15.6, 19.7, 21.2, 23.4, 26.3, 25.7, 30.1, 29.9,
          33.4, 34.8, 36.6, 38.6, 41.1, 41.0, 45.7, 47.5, 48.9, 48.1, 54.3, 57.8, 59.2, 60.1, 61.4]
 DEPT3 = [1.4, 4.7, 7.9, 9.2, 11.7, 14.2, 15.4, 16.7, 20.2, 20.2, 25.6, 27.9, 28.6, 32.1, 36.2,

@@ -91,7 +91,7 @@ def ols(df: DataFrame, target: str, features) -> tuple[list[float], float]:
 
     One distributed aggregate gathers the cross-product sums (a
     (k+1) x (k+1) matrix, independent of the row count); the small normal
-    equations are solved on the driver, and a second aggregate measures the
+    equations are solved on the Spark driver, and a second aggregate measures the
     residual and total sums of squares with the coefficients as literals.
     """
     import numpy as np

@@ -103,7 +103,7 @@ def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """Tables of ``namespace`` with row count, column count, description and partitioning.
 
     The per-table counts are Spark jobs over each table; only the catalog
-    listing (one entry per table) is read on the driver.
+    listing (one entry per table) is read on the Spark driver.
     """
     listing = spark.catalog.listTables(namespace)
     parts = []

@@ -133,7 +133,7 @@ def latest_updates(spark: SparkSession, folder: str, keys, schema: str | None =
 
 
 def jdbc_execute(spark: SparkSession, url: str, statement: str, params=()) -> int:
-    """Run one SQL statement over JDBC from the driver; returns the update count."""
+    """Run one SQL statement over JDBC from the Spark driver; returns the update count."""
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url)
     try:
