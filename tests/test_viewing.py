@@ -163,3 +163,20 @@ def test_insert_rows_by_name(spark, scratch):
     spark.sql(f"CREATE TABLE insert_test (a INT, b STRING) USING parquet LOCATION '{scratch}/t'")
     insert_rows(spark, "insert_test", ["b", "a"], [("x", 1), ("y's", 2)])
     assert sorted((r.a, r.b) for r in spark.table("insert_test").collect()) == [(1, "x"), (2, "y's")]
+
+
+@pytest.mark.parametrize("hot_rows", [50, 200])
+def test_hot_viewers_get_finer_buckets_with_same_result(spark, hot_rows):
+    """A month-wide base bucket, so every viewer above ``hot_rows`` gets a finer width of its own."""
+    v = V.read_table(spark, SF, "viewing", *V.VIEWING_COLUMNS)
+    from tidepool.operators import sessions as S
+
+    base = 30 * 86400
+    widths = S.hot_key_widths(V.valid_intervals(v), "id", "start_time", base, hot_rows)
+    assert widths is not None
+    assert all(r._w < base * 1_000_000 for r in widths.collect())
+    con = duck(SF)
+    assert_same(V.session_summary(v, base, hot_rows), con, V.SESSION_SUMMARY_SQL)
+    assert_same(V.labeled_sessions(v, base, hot_rows), con, V.SESSION_LABELS_SQL)
+    assert_same(V.literal_sessions(v, base, hot_rows), con, V.LITERAL_SESSIONS_SQL)
+    assert_same(V.gaps_to_previous(v, base, hot_rows), con, V.GAP_TO_PREVIOUS_SQL)

@@ -8,8 +8,11 @@ per key and bucket) carries the previous bucket's last row and the running
 count of session starts across bucket borders, and is joined back on
 (key, bucket), which is how the rows are already partitioned.
 
-The bucket width bounds the work of one task: pick it so that one key's
-intervals in one bucket fit comfortably in a task.
+The bucket width bounds the work of one task.  Keys with more than
+``hot_rows`` rows get their own, finer width: span / sqrt(rows), which keeps
+both one bucket's rows and that key's number of buckets near sqrt(rows).
+The table of such widths has at most total_rows / hot_rows entries and is
+broadcast only after its size has been checked.
 """
 
 from __future__ import annotations
@@ -17,7 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import cut_lineage
+
 DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_HOT_ROWS = 1_000_000
+WIDTH_TABLE_ROW_LIMIT = 2_000_000
 
 
 def time_bucket(c, seconds: int) -> Column:
@@ -47,15 +54,46 @@ def past_end(start: Column, prev_end: Column) -> Column:
     return start >= prev_end
 
 
-def bucketed_rows(df: DataFrame, key: str, start: str, bucket_seconds: int, distinct: bool = False) -> DataFrame:
+def hot_key_widths(df: DataFrame, key: str, start: str, base_seconds: int, hot_rows: int):
+    """Bucket widths (microseconds, column ``_w``) for keys with more than ``hot_rows`` rows.
+
+    Returns None when no key is that large, so ordinary data keeps the plain
+    fixed-width plan.  The widths are checkpointed once computed.
+    """
+    micros = F.unix_micros(F.col(start).cast("timestamp"))
+    stats = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
+        .where(F.col("_n") > F.lit(hot_rows))
+    )
+    width = F.floor((F.col("_hi") - F.col("_lo") + 1) / F.sqrt(F.col("_n").cast("double"))).cast("long")
+    widths = stats.select(key, F.least(F.greatest(width, F.lit(1)), F.lit(base_seconds * 1_000_000)).alias("_w"))
+    widths = cut_lineage(widths)
+    return widths if widths.count() > 0 else None
+
+
+def with_bucket(df: DataFrame, key: str, start: str, bucket_seconds: int, widths=None) -> DataFrame:
+    """Add ``_b``: the start's bucket, fixed width or the key's own width from ``widths``."""
+    if widths is None:
+        return df.withColumn("_b", time_bucket(start, bucket_seconds))
+    side = F.broadcast(widths) if widths.count() <= WIDTH_TABLE_ROW_LIMIT else widths
+    micros = F.unix_micros(F.col(start).cast("timestamp"))
+    width = F.coalesce(F.col("_w"), F.lit(bucket_seconds * 1_000_000))
+    b = F.coalesce(F.floor(micros / width).cast("long"), F.lit(0).cast("long"))
+    return df.join(side, key, "left").withColumn("_b", b).drop("_w")
+
+
+def bucketed_rows(
+    df: DataFrame, key: str, start: str, bucket_seconds: int, distinct: bool = False, widths=None
+) -> DataFrame:
     """Rows with their time bucket ``_b``, hash-partitioned on (key, bucket), optionally distinct."""
-    rows = df.withColumn("_b", time_bucket(start, bucket_seconds)).repartition(key, "_b")
+    rows = with_bucket(df, key, start, bucket_seconds, widths).repartition(key, "_b")
     return rows.distinct() if distinct else rows
 
 
 def _bucketed_runs(
     df: DataFrame, key: str, order, start: str, end: str, bucket_seconds: int, distinct: bool = False,
-    breaks=touching,
+    breaks=touching, widths=None,
 ):
     """Per-row local run state plus the per-bucket summary that stitches buckets.
 
@@ -63,7 +101,7 @@ def _bucketed_runs(
     serves ``distinct`` (the bucket is a function of the row, so exact copies
     meet in the same partition), the windows and the join back.
     """
-    rows = bucketed_rows(df, key, start, bucket_seconds, distinct)
+    rows = bucketed_rows(df, key, start, bucket_seconds, distinct, widths)
     w = Window.partitionBy(key, "_b").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns(
@@ -119,6 +157,7 @@ def label_runs(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     distinct: bool = False,
     breaks=touching,
+    widths=None,
 ) -> DataFrame:
     """Label each row with its neighbours and session in the per-key order.
 
@@ -129,9 +168,10 @@ def label_runs(
     (1, 2, ... per key).  With ``distinct`` exact repeated rows count once.
     ``breaks(start, prev_end)`` decides when a row opens a new session; the
     previous end is the end of the previous row in ``order``, which must not
-    decrease along that order.
+    decrease along that order.  ``widths`` (from :func:`hot_key_widths`)
+    gives large keys their own finer buckets.
     """
-    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct, breaks)
+    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct, breaks, widths)
     j = rows.join(buckets, [key, "_b"])
     first = F.col("_rn") == 1
     out = j.withColumns(
@@ -161,6 +201,7 @@ def summarize_runs(
     measure: str = "bytes",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     distinct: bool = False,
+    widths=None,
 ) -> DataFrame:
     """One row per (key, session_number): earliest start, latest end, summed measure.
 
@@ -169,7 +210,7 @@ def summarize_runs(
     joined to the bucket summary and re-aggregated, so the join and the last
     shuffle carry far fewer rows than the input.
     """
-    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct)
+    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct, widths=widths)
     partial = rows.groupBy(key, "_b", "_run").agg(
         F.min(start).alias("_s"), F.max(end).alias("_e"), F.sum(measure).alias("_m")
     )
@@ -207,6 +248,7 @@ def contained_in_spans(
     span_end: str = "span_end",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     rows_bucketed: bool = False,
+    widths=None,
 ) -> DataFrame:
     """Range join: pair each span with the rows whose interval lies inside it.
 
@@ -216,9 +258,9 @@ def contained_in_spans(
     the rows already carry ``_b`` (from :func:`bucketed_rows`), and only the
     spans are shuffled for the join.
     """
-    b = time_bucket(span_start, bucket_seconds)
-    e = time_bucket(span_end, bucket_seconds)
-    s = spans.withColumn("_b", F.explode(F.sequence(b, F.greatest(b, e))))
-    r = rows if rows_bucketed else rows.withColumn("_b", time_bucket(start, bucket_seconds))
+    sb = with_bucket(spans, key, span_start, bucket_seconds, widths).withColumnRenamed("_b", "_sb")
+    se = with_bucket(sb, key, span_end, bucket_seconds, widths).withColumnRenamed("_b", "_se")
+    s = se.withColumn("_b", F.explode(F.sequence("_sb", F.greatest("_sb", "_se")))).drop("_sb", "_se")
+    r = rows if rows_bucketed else with_bucket(rows, key, start, bucket_seconds, widths)
     j = r.join(s, [key, "_b"])
     return j.where((F.col(start) >= F.col(span_start)) & (F.col(end) <= F.col(span_end))).drop("_b")

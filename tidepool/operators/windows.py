@@ -25,6 +25,7 @@ def gap_sessions(
     values_out: str = "values",
     bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
     distinct: bool = False,
+    hot_rows: int = S.DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Group each key's events into sessions that close after ``gap`` of inactivity.
 
@@ -37,9 +38,12 @@ def gap_sessions(
     """
     rows = df.withColumn("_cover_end", F.col(time_col) + _interval(gap))
     cols = [key, time_col, "_cover_end"] + ([value] if value else [])
+    rows = rows.select(*cols)
+    widths = S.hot_key_widths(rows, key, time_col, bucket_seconds, hot_rows)
     labeled = S.label_runs(
-        rows.select(*cols), key, [time_col, "_cover_end"] + ([value] if value else []),
+        rows, key, [time_col, "_cover_end"] + ([value] if value else []),
         start=time_col, end="_cover_end", bucket_seconds=bucket_seconds, distinct=distinct, breaks=S.past_end,
+        widths=widths,
     )
     aggs = [
         F.min(time_col).alias("session_start"),

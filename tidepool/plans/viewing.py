@@ -38,11 +38,16 @@ def valid_intervals(df: DataFrame) -> DataFrame:
     return out.where(F.col("end_time") >= F.col("start_time"))
 
 
-def session_summary(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Per (id, session_number): bounds, whole seconds between them and total bytes."""
-    s = S.summarize_runs(
-        valid_intervals(intervals), "id", ORDER, measure="bytes", bucket_seconds=bucket_seconds, distinct=True
-    )
+def session_summary(
+    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Per (id, session_number): bounds, whole seconds between them and total bytes.
+
+    Viewers with more than ``hot_rows`` intervals get finer time buckets.
+    """
+    valid = valid_intervals(intervals)
+    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
+    s = S.summarize_runs(valid, "id", ORDER, measure="bytes", bucket_seconds=bucket_seconds, distinct=True, widths=widths)
     return s.select(
         "id",
         "session_number",
@@ -93,9 +98,13 @@ def viewing_session_summary(spark: SparkSession, sf_dir: str, from_day=None, to_
     return session_summary(stored_intervals(spark, INTERVAL_TABLE, from_day, to_day).select(*VIEWING_COLUMNS))
 
 
-def labeled_sessions(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def labeled_sessions(
+    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Each distinct valid interval with its session number and the session's bounds."""
-    labeled = S.label_runs(valid_intervals(intervals), "id", ORDER, bucket_seconds=bucket_seconds, distinct=True)
+    valid = valid_intervals(intervals)
+    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
+    labeled = S.label_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths)
     return S.session_bounds(labeled, "id").select(
         *VIEWING_COLUMNS, "session_number", "session_start", "session_end"
     )
@@ -105,7 +114,9 @@ def viewing_session_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labeled_sessions(read_table(spark, sf_dir, "viewing", *VIEWING_COLUMNS))
 
 
-def literal_sessions(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def literal_sessions(
+    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Sessions by pairing the nth start with the nth end, then gathering contained intervals.
 
     Starts are the rows that begin a session and ends the rows that close
@@ -114,11 +125,12 @@ def literal_sessions(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKE
     be an interval of another session too.
     """
     valid = valid_intervals(intervals)
-    spans = S.summarize_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True).select(
+    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
+    spans = S.summarize_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths).select(
         "id", "session_number", F.col("session_start").alias("span_start"), F.col("session_end").alias("span_end")
     )
-    rows = S.bucketed_rows(valid, "id", "start_time", bucket_seconds, distinct=True)
-    members = S.contained_in_spans(rows, spans, "id", bucket_seconds=bucket_seconds, rows_bucketed=True)
+    rows = S.bucketed_rows(valid, "id", "start_time", bucket_seconds, distinct=True, widths=widths)
+    members = S.contained_in_spans(rows, spans, "id", bucket_seconds=bucket_seconds, rows_bucketed=True, widths=widths)
     out = members.groupBy("id", "session_number").agg(
         F.min("start_time").alias("group_start_time"),
         F.max("end_time").alias("group_end_time"),
@@ -138,9 +150,13 @@ def viewing_sessions_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return literal_sessions(read_table(spark, sf_dir, "viewing", *VIEWING_COLUMNS))
 
 
-def nested_sessions(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def nested_sessions(
+    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
+) -> DataFrame:
     """One row per session with its intervals as an ordered array of records."""
-    labeled = S.label_runs(valid_intervals(intervals), "id", ORDER, bucket_seconds=bucket_seconds, distinct=True)
+    valid = valid_intervals(intervals)
+    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
+    labeled = S.label_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths)
     rec = F.struct("start_time", "end_time", "bytes", "show_name")
     return labeled.groupBy("id", "session_number").agg(F.sort_array(F.collect_list(rec)).alias("intervals"))
 
@@ -149,9 +165,12 @@ def viewing_sessions_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nested_sessions(read_table(spark, sf_dir, "viewing", *VIEWING_COLUMNS))
 
 
-def gaps_to_previous(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def gaps_to_previous(
+    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
+) -> DataFrame:
     """Previous end, next start and the gap in seconds, at full precision."""
-    labeled = S.label_runs(intervals, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True)
+    widths = S.hot_key_widths(intervals, "id", "start_time", bucket_seconds, hot_rows)
+    labeled = S.label_runs(intervals, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths)
     gap = (F.unix_micros(F.col("start_time").cast("timestamp")) - F.unix_micros(F.col("prev_end").cast("timestamp"))) / 1e6
     return labeled.select(*VIEWING_COLUMNS, "prev_end", "next_start", gap.alias("gap_seconds"))
 
