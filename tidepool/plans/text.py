@@ -17,14 +17,19 @@ def count_words(texts: DataFrame, column: str = "text") -> DataFrame:
     return counts.select("word", "count", X.count_line("word", "count").alias("line"))
 
 
+def read_count_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts read back from ``word: count`` text lines (words never contain ': ')."""
+    lines = spark.read.text(folder).select(F.col("value").alias("line"))
+    parts = F.split(F.col("line"), ": ", 2)
+    return lines.select(F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("count"), "line")
+
+
 def word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Word counts over every document text; the lines are also written as sharded text files."""
+    """Word counts over every document text, written once as sharded ``word: count`` text files."""
     counts = count_words(read_table(spark, sf_dir, "documents", "text"))
     folder = run_folder(spark, "word_count")
-    counts.write.mode("overwrite").parquet(f"{folder}/counts")
-    stored = spark.read.parquet(f"{folder}/counts")
-    stored.select("line").write.mode("overwrite").text(f"{folder}/lines")
-    return stored
+    counts.select("line").write.mode("overwrite").text(f"{folder}/lines")
+    return read_count_lines(spark, f"{folder}/lines")
 
 
 def housing_csv_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
