@@ -264,3 +264,106 @@ SELECT key, value, headers, 'relayed' AS topic, topic AS source_topic, "partitio
        "offset" AS source_offset
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM envelopes WHERE topic IN ('words', 'user_events'))
 """
+
+WORDS_SLIDING_WATERMARK_SQL = WORDS_SLIDING_SQL
+
+KV_VALIDATE_SPLIT_SQL = _with(records_cte("kv", "kr"), """,
+e AS (SELECT "partition", "offset", o, unnest(json_keys(o)) AS entry_key FROM kr WHERE o IS NOT NULL),
+v AS (SELECT *, json_extract(o, '$."' || entry_key || '"') AS val FROM e)
+SELECT "partition", "offset", entry_key,
+  CASE WHEN json_type(val) = 'VARCHAR' THEN val ->> '$' WHEN json_type(val) = 'NULL' THEN NULL ELSE CAST(val AS VARCHAR) END AS entry_value,
+  CASE WHEN entry_key = '' OR unicode(lower(substr(entry_key, 1, 1))) < 110 THEN 'bad' ELSE 'good' END AS outcome
+FROM v
+UNION ALL
+SELECT "partition", "offset", NULL, NULL, 'invalid' FROM kr WHERE o IS NULL
+""")
+
+REQUEST_EXPORT_SQL = _with(records_cte("requests", "rq"), f""",
+d AS (
+  SELECT timestamp, "partition", "offset", {text_field('o', 'event_id')} AS event_id,
+         {int_field('o', 'order_id')} AS order_id,
+         CASE WHEN regexp_full_match({text_field('o', 'date')}, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+              THEN try_cast({text_field('o', 'date')} AS DATE) END AS date
+  FROM rq WHERE o IS NOT NULL
+),
+f AS (
+  SELECT event_id, arg_min(order_id, (timestamp, "partition", "offset")) AS order_id,
+         arg_min(date, (timestamp, "partition", "offset")) AS date
+  FROM d WHERE event_id IS NOT NULL AND order_id IS NOT NULL AND date IS NOT NULL GROUP BY event_id
+),
+c AS (SELECT date, order_id, count(*) AS n FROM ad_rows GROUP BY 1, 2)
+SELECT f.event_id, CAST(coalesce(c.n, 0) AS BIGINT) AS rows_exported, 'done' AS status
+FROM f LEFT JOIN c ON c.date = f.date AND c.order_id = f.order_id
+""")
+
+WORD_COUNT_SQL = """
+WITH w AS (SELECT unnest(regexp_extract_all(text, '[\\p{L}\\p{N}_'']+')) AS word FROM documents WHERE text IS NOT NULL)
+SELECT word, count(*) AS count, word || ': ' || count(*) AS line FROM w GROUP BY word
+"""
+
+HOUSING_CSV_PARSE_SQL = """
+WITH f AS (
+  SELECT ordinal, regexp_extract_all(line, '(?:^|, *)("(?:[^"]|"")*"|[^,]*)', 1) AS raw FROM housing_lines
+)
+SELECT ordinal, CAST(len(raw) AS INTEGER) AS n_fields,
+  list_transform(raw, lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                              THEN replace(x[2:len(x) - 1], '""', '"') ELSE x END) AS fields
+FROM f
+"""
+
+SERVER_SESSIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT serverID, CPU_Utilization, timestamp FROM server_readings
+),
+t AS (SELECT serverID, CPU_Utilization, make_timestamp(CAST(round(timestamp * 1000000) AS BIGINT)) AS ts FROM r),
+g AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts >= lag(ts) OVER w + INTERVAL 5 second THEN 1 ELSE 0 END AS st
+  FROM t WINDOW w AS (PARTITION BY serverID ORDER BY ts)
+),
+n AS (SELECT *, sum(st) OVER (PARTITION BY serverID ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sn FROM g)
+SELECT serverID, min(ts)::TIMESTAMPTZ AS session_start, (max(ts) + INTERVAL 5 second)::TIMESTAMPTZ AS session_end,
+       CAST(count(*) AS INTEGER) AS n,
+       coalesce(list(CPU_Utilization ORDER BY CPU_Utilization) FILTER (WHERE CPU_Utilization IS NOT NULL), []::INTEGER[]) AS cpu_values
+FROM n GROUP BY serverID, sn
+"""
+
+STUDENTS_DB_SQL = """
+WITH k AS (
+  SELECT first_name, last_name FROM students WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) = 1
+)
+SELECT s.first_name, s.last_name, s.age FROM students s JOIN k USING (first_name, last_name)
+WHERE s.age IS NOT NULL AND length(s.first_name) <= 40 AND length(s.last_name) <= 40
+"""
+
+DOC_SNAPSHOT_CTE = """
+snap AS (
+  SELECT collection, doc_name, op, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY collection, doc_name
+                                 ORDER BY written_at DESC, (op = 'delete') DESC, payload DESC NULLS LAST) AS r
+    FROM doc_writes
+  ) WHERE r = 1
+)"""
+
+DOC_FETCH_SQL = f"""
+WITH {DOC_SNAPSHOT_CTE},
+keys AS (SELECT DISTINCT collection, doc_name FROM doc_writes)
+SELECT k.collection, k.doc_name, CASE WHEN s.op = 'set' THEN s.payload END AS payload,
+       coalesce(s.op = 'set' AND s.payload IS NOT NULL, false) AS found
+FROM keys k LEFT JOIN snap s USING (collection, doc_name)
+"""
+
+DOC_NESTED_PATH_SQL = """
+WITH p AS (SELECT collection, doc_name, written_at, try(json(payload)) AS j FROM doc_writes WHERE op = 'set')
+SELECT collection, doc_name, written_at,
+  CASE WHEN json_type(j, '$.person.name') = 'VARCHAR' THEN json_extract_string(j, '$.person.name') END AS name,
+  CASE WHEN json_type(j, '$.person.age') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(j, '$.person.age') AS INTEGER) END AS age
+FROM p
+"""
+
+LIST_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS n_rows, "
+    f"CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS INTEGER) AS n_columns"
+    for t in ["viewing", "ad_rows", "envelopes", "server_readings", "purchases", "students", "api_keys",
+              "housing_lines", "dept_series", "request_status", "doc_writes"]
+)
