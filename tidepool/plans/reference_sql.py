@@ -367,3 +367,41 @@ LIST_TABLES_SQL = " UNION ALL ".join(
     for t in ["viewing", "ad_rows", "envelopes", "server_readings", "purchases", "students", "api_keys",
               "housing_lines", "dept_series", "request_status", "doc_writes"]
 )
+
+
+def trend_outlier_sql(next_step: bool) -> str:
+    """Outlier test of each series' last point; prediction at x = n (next step) or x = n - 1."""
+    x_pred = "d.n" if next_step else "d.n - 1"
+    return f"""
+WITH d AS (
+  SELECT key, "values" AS v, CAST(coalesce(len("values"), 0) AS INTEGER) AS n,
+    CASE WHEN "values" IS NULL THEN 'no_values'
+         WHEN list_bool_or(list_transform("values", lambda e: e IS NULL)) THEN 'null_value'
+         WHEN len("values") < 2 THEN 'too_short' END AS error_reason
+  FROM dept_series
+),
+p AS (
+  SELECT key, n, CAST(generate_subscripts(v[1:n - 1], 1) - 1 AS DOUBLE) AS x, unnest(v[1:n - 1]) AS y
+  FROM d WHERE error_reason IS NULL
+),
+f AS (
+  SELECT key, any_value(n) AS fit_n,
+    CASE WHEN any_value(n) = 2 THEN 0.0 ELSE regr_slope(y, x) END AS slope,
+    CASE WHEN any_value(n) = 2 THEN any_value(y) ELSE regr_intercept(y, x) END AS intercept
+  FROM p GROUP BY key
+),
+r AS (
+  SELECT f.key, stddev_pop(p.y - (f.intercept + f.slope * p.x)) AS deviation
+  FROM f JOIN p USING (key) GROUP BY f.key
+)
+SELECT d.key, d.n, f.slope, f.intercept, r.deviation,
+  f.intercept + f.slope * ({x_pred}) AS prediction,
+  CASE WHEN d.error_reason IS NULL THEN d.v[d.n] END AS last,
+  CASE WHEN d.error_reason IS NULL THEN abs(d.v[d.n] - (f.intercept + f.slope * ({x_pred}))) > 3 * r.deviation END AS is_outlier,
+  d.error_reason
+FROM d LEFT JOIN f USING (key) LEFT JOIN r USING (key)
+"""
+
+
+TREND_OUTLIER_NEXT_STEP_SQL = trend_outlier_sql(True)
+TREND_OUTLIER_LAST_POINT_SQL = trend_outlier_sql(False)

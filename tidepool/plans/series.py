@@ -65,7 +65,7 @@ def _outlier_of_group(pdf):
     n = len(ys)
     out = {"key": key, "n": n, "slope": None, "intercept": None, "deviation": None,
            "prediction": None, "last": None, "is_outlier": None, "error_reason": None}
-    if pdf["pos"].isna().all() and pdf["has_values"].iloc[0] is False:
+    if not bool(pdf["has_values"].iloc[0]):
         out.update(n=0, error_reason="no_values")
     elif any(pd.isna(y) for y in ys):
         out["error_reason"] = "null_value"
