@@ -102,15 +102,17 @@ def rows_per_partition(spark: SparkSession, name: str, column: str) -> DataFrame
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """Tables of ``namespace`` with row count, column count, description and partitioning.
 
+    Temporary views of the session are not tables of the namespace and are left out.
+
     The per-table counts are Spark jobs over each table; only the catalog
     listing (one entry per table) is read on the Spark driver.
     """
-    listing = spark.catalog.listTables(namespace)
+    listing = [t for t in spark.catalog.listTables(namespace) if not t.isTemporary]
     parts = []
     for t in listing:
         full = f"{namespace}.{t.name}"
         df = spark.table(full)
-        cols = spark.catalog.listColumns(t.name, namespace)
+        cols = spark.catalog.listColumns(full)
         partitioned = ",".join(c.name for c in cols if c.isPartition)
         parts.append(
             df.agg(F.count(F.lit(1)).alias("n_rows")).select(
