@@ -76,6 +76,30 @@ def parse_event_time(text) -> Column:
     return F.when(t.rlike(TIMESTAMP_TEXT_PATTERN), F.try_to_timestamp(t))
 
 
+def typed_fields(v, schema: str) -> dict:
+    """Fields of a declared payload schema read from a JSON object variant, with strict types.
+
+    STRING fields must be JSON strings, integer fields JSON integers that fit,
+    TIMESTAMP fields time text (UTC unless it carries an offset).  Anything
+    else gives NULL for that field.
+    """
+    from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType, TimestampType
+    from pyspark.sql.types import _parse_datatype_string
+
+    out = {}
+    for field in _parse_datatype_string(schema).fields:
+        path = f"$.{field.name}"
+        if isinstance(field.dataType, StringType):
+            out[field.name] = json_string(v, path)
+        elif isinstance(field.dataType, (ByteType, ShortType, IntegerType, LongType)):
+            out[field.name] = json_integer(v, path, field.dataType.simpleString())
+        elif isinstance(field.dataType, TimestampType):
+            out[field.name] = parse_event_time(json_string(v, path))
+        else:
+            out[field.name] = F.try_variant_get(_col(v), path, field.dataType.simpleString())
+    return out
+
+
 def header_value(headers, name: str) -> Column:
     """Text of the first header called ``name``; NULL if absent."""
     hit = F.filter(_col(headers), lambda h: h["key"] == F.lit(name))

@@ -211,8 +211,9 @@ def viewing_usage_span(spark: SparkSession, sf_dir: str) -> DataFrame:
 def viewing_day_partitioned_table(spark: SparkSession, sf_dir: str, table: str = "viewing_by_day") -> DataFrame:
     """Create the described, day-partitioned table, load every row and read it back by day range."""
     use_utc(spark)
-    load_interval_table(spark, read_table(spark, sf_dir, "viewing"), table, run_folder(spark, table))
-    rows_per_partition(spark, table, "day")
+    folder = run_folder(spark, table)
+    load_interval_table(spark, read_table(spark, sf_dir, "viewing"), table, f"{folder}/table")
+    rows_per_partition(spark, table, "day").write.mode("overwrite").parquet(f"{folder}/rows_per_day")
     first, last = partition_range(spark, table, "day")
     return scan_partitioned(spark, table, "day", first, last).select(*VIEWING_COLUMNS, "day")
 

@@ -17,6 +17,10 @@ from tidepool.sources.tables import read_table
 
 RECORD_ID = ["topic", "partition", "offset"]
 
+# Declared payload schemas of the JSON topics (field names as sent).
+USER_EVENT_PAYLOAD = "userId STRING, timestamp TIMESTAMP, api_key STRING, type STRING, name STRING, place STRING"
+WORD_PAYLOAD = "word STRING, timestamp TIMESTAMP"
+
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -82,7 +86,7 @@ def read_kafka(spark: SparkSession, servers: str, topics, starting: str = "earli
 
 
 def decode_user_events(df: DataFrame) -> DataFrame:
-    """Decode ``user_events`` payloads into typed columns.
+    """Decode ``user_events`` payloads into typed columns under :data:`USER_EVENT_PAYLOAD`.
 
     Adds ``value_text``, ``user_id``, ``event_time``, ``api_key``, ``type``,
     ``name``, ``place``, a ``decoded`` flag and ``decode_error``:
@@ -91,14 +95,15 @@ def decode_user_events(df: DataFrame) -> DataFrame:
     """
     text = P.utf8_text("value")
     out = df.withColumn("value_text", text).withColumn("_v", P.parse_json_object("value_text"))
+    f = P.typed_fields("_v", USER_EVENT_PAYLOAD)
     out = out.withColumns(
         {
-            "user_id": P.integer_text(P.json_string("_v", "$.userId")),
-            "event_time": P.parse_event_time(P.json_string("_v", "$.timestamp")),
-            "api_key": P.json_string("_v", "$.api_key"),
-            "type": P.json_string("_v", "$.type"),
-            "name": P.json_string("_v", "$.name"),
-            "place": P.json_string("_v", "$.place"),
+            "user_id": P.integer_text(f["userId"]),
+            "event_time": f["timestamp"],
+            "api_key": f["api_key"],
+            "type": f["type"],
+            "name": f["name"],
+            "place": f["place"],
         }
     )
     ok = F.col("_v").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
@@ -117,19 +122,14 @@ def user_events(spark: SparkSession, base_dir: str, *extra: str) -> DataFrame:
 
 
 def decode_words(df: DataFrame) -> DataFrame:
-    """Decode ``words`` payloads: ``word`` (string, may be null) and ``event_time``.
+    """Decode ``words`` payloads under :data:`WORD_PAYLOAD`: ``word`` (may be null) and ``event_time``.
 
     ``decoded`` is true for UTF-8 JSON objects; ``complete`` also requires a
     non-null word and a parseable time.
     """
     out = df.withColumn("_v", P.parse_json_object(P.utf8_text("value")))
-    out = out.withColumns(
-        {
-            "word": P.json_string("_v", "$.word"),
-            "event_time": P.parse_event_time(P.json_string("_v", "$.timestamp")),
-            "decoded": F.col("_v").isNotNull(),
-        }
-    )
+    f = P.typed_fields("_v", WORD_PAYLOAD)
+    out = out.withColumns({"word": f["word"], "event_time": f["timestamp"], "decoded": F.col("_v").isNotNull()})
     out = out.withColumn(
         "complete", F.col("decoded") & F.col("word").isNotNull() & F.col("event_time").isNotNull()
     )
