@@ -26,6 +26,7 @@ def gap_sessions(
     bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
     distinct: bool = False,
     hot_rows: int = S.DEFAULT_HOT_ROWS,
+    widths=None,
 ) -> DataFrame:
     """Group each key's events into sessions that close after ``gap`` of inactivity.
 
@@ -34,12 +35,16 @@ def gap_sessions(
     different sessions.  Output per session: ``session_start`` (first t),
     ``session_end`` (last t + gap), ``n`` and, with ``value``, the ascending
     non-null values.  Built on the bucketed run labelling, so a hot key is
-    spread over many tasks.
+    spread over many tasks.  ``widths`` may be given (from
+    :func:`tidepool.operators.sessions.hot_key_widths` over any superset of
+    the rows, such as the input before deduplication) to avoid a second
+    pass over ``df``.
     """
     rows = df.withColumn("_cover_end", F.col(time_col) + _interval(gap))
     cols = [key, time_col, "_cover_end"] + ([value] if value else [])
     rows = rows.select(*cols)
-    widths = S.hot_key_widths(rows, key, time_col, bucket_seconds, hot_rows)
+    if widths is None:
+        widths = S.hot_key_widths(rows, key, time_col, bucket_seconds, hot_rows)
     labeled = S.label_runs(
         rows, key, [time_col, "_cover_end"] + ([value] if value else []),
         start=time_col, end="_cover_end", bucket_seconds=bucket_seconds, distinct=distinct, breaks=S.past_end,
