@@ -46,7 +46,7 @@ def test_session_summary_shuffles_rows_once(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [V.viewing_session_labels, V.viewing_gap_to_previous, EV.user_events_refreshing_side_join, EV.dead_letter_split,
+    [V.viewing_session_labels, V.viewing_gap_to_previous, EV.refreshing_side_join_batch, EV.dead_letter_split,
      EV.user_events_fill_place, T.kv_entries_fixed_window, T.response_validate, SE.trend_outlier_next_step,
      SE.linear_fit_per_key, TX.word_count, TX.housing_csv_parse, A.ad_daily_order_totals],
     ids=lambda f: f.__name__,
@@ -57,7 +57,7 @@ def test_no_python_in_builtin_jobs(spark, job):
 
 
 def test_as_of_lookup_broadcasts_the_small_side(spark):
-    p = final_plan(EV.user_events_refreshing_side_join(spark, SF))
+    p = final_plan(EV.refreshing_side_join_batch(spark, SF))
     assert "BroadcastHashJoin" in p
 
 

@@ -32,8 +32,8 @@ def user_events_api_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("partition", "offset", "user_id", "event_time", "api_key", "account_id", "plan")
 
 
-def user_events_refreshing_side_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Events with the key version in effect at their event time (NULLs when none)."""
+def refreshing_side_join_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Batch form: events with the key version in effect at their event time (NULLs when none)."""
     events = E.user_events(spark, sf_dir)
     out = enrich.as_of_lookup(
         events, api_key_versions(spark, sf_dir), "api_key", "event_time", "valid_from", "account_id", "plan"
@@ -41,6 +41,20 @@ def user_events_refreshing_side_join(spark: SparkSession, sf_dir: str) -> DataFr
     return out.select("partition", "offset", "user_id", "event_time", "api_key", "account_id", "plan", "valid_from")
 
 
+def user_events_refreshing_side_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The user-event stream enriched with key versions, re-reading the key table every micro-batch."""
+    from tidepool.session import use_utc
+    from tidepool.sources.tables import table_path
+    from tidepool.streaming.jobs import refreshing_side_join
+
+    use_utc(spark)
+    folder = run_folder(spark, "refreshing_side_join")
+    refreshing_side_join(spark, sf_dir, table_path(sf_dir, "api_keys"), folder, glob="envelopes.parquet")
+    return spark.read.parquet(f"{folder}/out").select(
+        "partition", "offset", "user_id", "event_time", "api_key", "account_id", "plan", "valid_from"
+    )
+
+
 def user_events_side_list_join(spark: SparkSession, sf_dir: str, window: str = "1 hour") -> DataFrame:
     """Each click with the sorted distinct users who signed up in the same window."""
     events = E.user_events(spark, sf_dir)
