@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import payloads as P
@@ -16,6 +16,7 @@ from tidepool.operators.quality import write_by_tag
 from tidepool.session import run_folder
 from tidepool.sinks.topics import publish
 from tidepool.sources import envelopes as E
+from tidepool.sources.tables import read_table
 
 
 # --- numbers -----------------------------------------------------------------
@@ -54,7 +55,7 @@ def utf8_decoded(recs: DataFrame) -> DataFrame:
 
 def envelope_utf8_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Key and value as text for every record; invalid values also go to a dead-letter folder."""
-    recs = E.distinct_records(E.read_table(spark, sf_dir, "envelopes"))
+    recs = E.distinct_records(read_table(spark, sf_dir, "envelopes"))
     out = utf8_decoded(recs)
     folder = run_folder(spark, "envelope_utf8")
     recs.where(P.utf8_text("value").isNull()).write.parquet(f"{folder}/dead_letter")
@@ -187,8 +188,6 @@ def replay(recs: DataFrame, start=None, n: int = 1000) -> DataFrame:
     """
     if start is not None:
         recs = recs.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
-    from pyspark.sql import Window
-
     order = ["timestamp", "partition", "offset"]
     top = recs.orderBy(*order).limit(n)
     return top.select(
