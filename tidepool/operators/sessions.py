@@ -257,6 +257,11 @@ def contained_in_spans(
     applied; no key's rows meet all of its spans.  With ``rows_bucketed``
     the rows already carry ``_b`` (from :func:`bucketed_rows`), and only the
     spans are shuffled for the join.
+
+    Cost: every span meets every row of the buckets it covers, so the pairs
+    tested are about spans x rows per bucket.  That is linear for keys whose
+    spans rarely overlap, but grows quickly for a key with many mutually
+    overlapping intervals; finer buckets (``bucket_seconds``) shrink it.
     """
     sb = with_bucket(spans, key, span_start, bucket_seconds, widths).withColumnRenamed("_b", "_sb")
     se = with_bucket(sb, key, span_end, bucket_seconds, widths).withColumnRenamed("_b", "_se")
