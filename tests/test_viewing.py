@@ -180,3 +180,26 @@ def test_hot_viewers_get_finer_buckets_with_same_result(spark, hot_rows):
     assert_same(V.labeled_sessions(v, base, hot_rows), con, V.SESSION_LABELS_SQL)
     assert_same(V.literal_sessions(v, base, hot_rows), con, V.LITERAL_SESSIONS_SQL)
     assert_same(V.gaps_to_previous(v, base, hot_rows), con, V.GAP_TO_PREVIOUS_SQL)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2, 16])
+def test_literal_with_fine_containment_buckets(spark, rows_per_bucket):
+    v = V.read_table(spark, SF, "viewing", *V.VIEWING_COLUMNS)
+    assert_same(V.literal_sessions(v, rows_per_bucket=rows_per_bucket), duck(SF), V.LITERAL_SESSIONS_SQL)
+
+
+def test_literal_on_heavily_overlapping_viewer(spark):
+    # Made-up viewer for the test: every interval overlaps many others (nested and staggered).
+    rows = []
+    for i in range(60):
+        s = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=7 * i)
+        rows.append((5, s, s + dt.timedelta(seconds=30 + (i % 5) * 20), "L", i))
+    df = spark.createDataFrame(rows, "id bigint, start_time timestamp_ntz, end_time timestamp_ntz, show_name string, bytes bigint")
+    fine = {(r.id, r.session_number): (r.total_bytes, r.group_start_time, r.group_end_time) for r in V.literal_sessions(df, rows_per_bucket=4).collect()}
+    coarse = {(r.id, r.session_number): (r.total_bytes, r.group_start_time, r.group_end_time) for r in V.literal_sessions(df, rows_per_bucket=10_000).collect()}
+    assert fine == coarse
+    spans = {(r.id, r.session_number): (r.group_start_time, r.group_end_time) for r in V.session_summary(df).collect()}
+    for k, (total, s, e) in fine.items():
+        assert (s, e) == spans[k]
+        want = sum(b for (_, st, en, _, b) in rows if st >= s and en <= e)
+        assert total == want

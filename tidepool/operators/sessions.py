@@ -54,11 +54,18 @@ def past_end(start: Column, prev_end: Column) -> Column:
     return start >= prev_end
 
 
-def hot_key_widths(df: DataFrame, key: str, start: str, base_seconds: int, hot_rows: int):
+def hot_key_widths(
+    df: DataFrame, key: str, start: str, base_seconds: int, hot_rows: int, rows_per_bucket: int | None = None
+):
     """Bucket widths (microseconds, column ``_w``) for keys with more than ``hot_rows`` rows.
 
-    Returns None when no key is that large, so ordinary data keeps the plain
-    fixed-width plan.  The widths are checkpointed once computed.
+    The width is span / sqrt(rows) by default, or span * rows_per_bucket /
+    rows when ``rows_per_bucket`` is given (about that many rows per bucket
+    if times are spread evenly).  Only keys whose width comes out finer than
+    ``base_seconds`` are listed, so the table has at most
+    total_rows / min(hot_rows, rows_per_bucket) entries.  Returns None when
+    no key qualifies, so ordinary data keeps the plain fixed-width plan.
+    The widths are checkpointed once computed.
     """
     micros = F.unix_micros(F.col(start).cast("timestamp"))
     stats = (
@@ -66,8 +73,13 @@ def hot_key_widths(df: DataFrame, key: str, start: str, base_seconds: int, hot_r
         .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
         .where(F.col("_n") > F.lit(hot_rows))
     )
-    width = F.floor((F.col("_hi") - F.col("_lo") + 1) / F.sqrt(F.col("_n").cast("double"))).cast("long")
-    widths = stats.select(key, F.least(F.greatest(width, F.lit(1)), F.lit(base_seconds * 1_000_000)).alias("_w"))
+    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
+    if rows_per_bucket is None:
+        width = F.floor(span / F.sqrt(F.col("_n").cast("double")))
+    else:
+        width = F.floor(span * F.lit(float(rows_per_bucket)) / F.col("_n").cast("double"))
+    base = base_seconds * 1_000_000
+    widths = stats.select(key, F.greatest(width.cast("long"), F.lit(1)).alias("_w")).where(F.col("_w") < F.lit(base))
     widths = cut_lineage(widths)
     return widths if widths.count() > 0 else None
 
@@ -259,9 +271,10 @@ def contained_in_spans(
     spans are shuffled for the join.
 
     Cost: every span meets every row of the buckets it covers, so the pairs
-    tested are about spans x rows per bucket.  That is linear for keys whose
-    spans rarely overlap, but grows quickly for a key with many mutually
-    overlapping intervals; finer buckets (``bucket_seconds``) shrink it.
+    tested are about rows per bucket x (rows + span copies).  Pass widths
+    from :func:`hot_key_widths` with ``rows_per_bucket`` so that dense keys
+    get buckets holding about that many rows: the pairs tested then grow
+    linearly with the rows, also for a key with many overlapping intervals.
     """
     sb = with_bucket(spans, key, span_start, bucket_seconds, widths).withColumnRenamed("_b", "_sb")
     se = with_bucket(sb, key, span_end, bucket_seconds, widths).withColumnRenamed("_b", "_se")

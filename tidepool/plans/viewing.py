@@ -114,8 +114,14 @@ def viewing_session_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labeled_sessions(read_table(spark, sf_dir, "viewing", *VIEWING_COLUMNS))
 
 
+CONTAINMENT_ROWS_PER_BUCKET = 256
+
+
 def literal_sessions(
-    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
+    intervals: DataFrame,
+    bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
+    hot_rows: int = S.DEFAULT_HOT_ROWS,
+    rows_per_bucket: int = CONTAINMENT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Sessions by pairing the nth start with the nth end, then gathering contained intervals.
 
@@ -123,14 +129,19 @@ def literal_sessions(
     one, so the nth pair spans exactly session n; the span then collects
     every interval of the viewer lying inside it, which with overlaps can
     be an interval of another session too.
+
+    The containment join buckets dense viewers finely (about
+    ``rows_per_bucket`` intervals per bucket), so the (span, interval)
+    pairs it tests stay linear in the intervals.
     """
     valid = valid_intervals(intervals)
     widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
     spans = S.summarize_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths).select(
         "id", "session_number", F.col("session_start").alias("span_start"), F.col("session_end").alias("span_end")
     )
-    rows = S.bucketed_rows(valid, "id", "start_time", bucket_seconds, distinct=True, widths=widths)
-    members = S.contained_in_spans(rows, spans, "id", bucket_seconds=bucket_seconds, rows_bucketed=True, widths=widths)
+    fine = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, rows_per_bucket, rows_per_bucket)
+    rows = S.bucketed_rows(valid, "id", "start_time", bucket_seconds, distinct=True, widths=fine)
+    members = S.contained_in_spans(rows, spans, "id", bucket_seconds=bucket_seconds, rows_bucketed=True, widths=fine)
     out = members.groupBy("id", "session_number").agg(
         F.min("start_time").alias("group_start_time"),
         F.max("end_time").alias("group_end_time"),
