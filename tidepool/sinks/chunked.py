@@ -9,7 +9,6 @@ chunks by those names stay free of duplicates.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -21,23 +20,30 @@ RECEIPT_SCHEMA = "slice_id int, chunk_index int, n long"
 
 
 class FolderConnection:
-    """Writes each chunk as one Parquet file named by slice and chunk."""
+    """Writes each chunk as one Parquet file named by slice and chunk, through pyarrow's filesystems.
+
+    A chunk is written to a temporary name and then moved into place, so a
+    retried task replaces its chunk instead of leaving a partial or second
+    copy.  Local paths and URIs that pyarrow understands (for example
+    ``hdfs://`` or ``s3://``) both work.
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        from pyarrow import fs
+
+        target = folder.removeprefix("file:") if folder.startswith("file:") else folder
+        self.fs, self.root = fs.FileSystem.from_uri(target) if "://" in target else (fs.LocalFileSystem(), target)
 
     def write(self, slice_id: int, chunk_index: int, chunk: pd.DataFrame) -> None:
         import pyarrow as pa
         import pyarrow.parquet as pq
 
-        path = f"{self.folder}/slice={slice_id:05d}/chunk={chunk_index:06d}.parquet"
-        local = not path.startswith(("hdfs:", "s3", "gs:", "abfs"))
-        if local:
-            path = path.removeprefix("file:")
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        pq.write_table(pa.Table.from_pandas(chunk, preserve_index=False), tmp)
-        os.replace(tmp, path)
+        folder = f"{self.root}/slice={slice_id:05d}"
+        path = f"{folder}/chunk={chunk_index:06d}.parquet"
+        tmp = f"{folder}/_tmp-{chunk_index:06d}-{uuid.uuid4().hex}"
+        self.fs.create_dir(folder, recursive=True)
+        pq.write_table(pa.Table.from_pandas(chunk, preserve_index=False), tmp, filesystem=self.fs)
+        self.fs.move(tmp, path)
 
     def close(self) -> None:
         pass
