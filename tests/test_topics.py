@@ -174,3 +174,9 @@ def test_request_export_counts(spark):
     want = {e: sum(1 for a in ads if (a["date"], a["order_id"]) == k) for e, k in first.items()}
     got = {r.event_id: r.rows_exported for r in RQ.request_driven_export(spark, SF).collect()}
     assert got == want
+
+
+def test_words_per_minute_keeps_last_millisecond_in_its_minute(spark):
+    """At sf0.1 a record lands 0.2 ms before a minute ends; it must count in that minute."""
+    base = sf_dir("sf0.1")
+    assert_same(T.words_per_minute_report(spark, base), duck(base), T.WORDS_PER_MINUTE_SQL)

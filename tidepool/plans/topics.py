@@ -284,7 +284,8 @@ def words_per_minute_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 WORDS_PER_MINUTE_SQL = """
 WITH r AS (SELECT DISTINCT topic, "partition", "offset", timestamp FROM envelopes WHERE topic = 'words'),
-m AS (SELECT make_timestamp((epoch_ms(timestamp) - epoch_ms(timestamp) % 60000) * 1000) AS minute FROM r)
+ms AS (SELECT epoch_us(timestamp) // 1000 AS t FROM r),
+m AS (SELECT make_timestamp((t - t % 60000) * 1000) AS minute FROM ms)
 SELECT minute::TIMESTAMPTZ AS minute, strftime(minute, '%Y-%m-%d %H:%M') AS minute_text, count(*) AS n
 FROM m GROUP BY minute
 """
