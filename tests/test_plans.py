@@ -64,3 +64,10 @@ def test_as_of_lookup_broadcasts_the_small_side(spark):
 def test_series_fit_needs_no_shuffle(spark):
     p = plan(SE.trend_outlier_next_step(spark, SF))
     assert "Exchange" not in p
+
+
+def test_session_summary_with_hot_viewers_still_shuffles_rows_once(spark):
+    v = V.read_table(spark, SF, "viewing", *V.VIEWING_COLUMNS)
+    p = final_plan(V.session_summary(v, bucket_seconds=30 * 86400, hot_rows=50))
+    shuffles_of_rows = sum(1 for line in p.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line)
+    assert shuffles_of_rows == 1, p
