@@ -203,3 +203,18 @@ def test_literal_on_heavily_overlapping_viewer(spark):
         assert (s, e) == spans[k]
         want = sum(b for (_, st, en, _, b) in rows if st >= s and en <= e)
         assert total == want
+
+
+def test_summary_day_range_binds_and_prunes(spark):
+    import os
+
+    df = V.viewing_session_summary(spark, SF, "2024-08-10", "2024-08-12")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "(day#" in plan and "2024-08-10" in plan and "2024-08-12" in plan
+    con = duck(SF)
+    path = os.path.join(SF, "viewing.parquet")
+    con.execute(
+        f"CREATE OR REPLACE VIEW viewing AS SELECT * FROM read_parquet('{path}') "
+        "WHERE CAST(start_time AS DATE) BETWEEN DATE '2024-08-10' AND DATE '2024-08-12'"
+    )
+    assert_same(df, con, V.SESSION_SUMMARY_SQL)
