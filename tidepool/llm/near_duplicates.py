@@ -163,18 +163,29 @@ def _links_on_full_sets(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame],
 
 
 def _components_to_search(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Which components hold a document that a probe may be linked with.
+
+    Two documents are compared in the first bucket that they share.  Of two
+    that both search the bucket, the one in the component of the larger id does.
+    """
     least = percent / 100 - MARGIN
 
     def compare(probes: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if not len(probes) or not len(members):
+            return pd.DataFrame({"doc_id": [], "group": []}, dtype="int64")
         bits, components = members[PACKED].to_numpy(np.int64).view(np.uint64), members["component"].to_numpy()
+        bands, settled = np.stack(members["bands"]), components == members["largest"].to_numpy()
         found: list[tuple[int, int]] = []
-        for doc_id, component, own in zip(
-            probes["doc_id"], probes["component"], probes[PACKED].to_numpy(np.int64).view(np.uint64), strict=True
+        for doc_id, component, bucket, own_bands, own in zip(
+            probes["doc_id"], probes["component"], probes["group"], probes["bands"],
+            probes[PACKED].to_numpy(np.int64).view(np.uint64), strict=True,
         ):
             other = bits ^ own
             different = np.bitwise_count((other | (other >> np.uint64(1))) & np.uint64(LOW_BITS)).sum(axis=1)
             close = 1 - different / HASHES / (1 - 2.0**-KEPT_BITS) >= least
-            found += ((doc_id, c) for c in np.unique(components[close & (components != component)]))
+            close &= np.where(settled, components != component, components < component)
+            close &= own_bands[(bands == own_bands).argmax(axis=1)] == bucket
+            found += ((doc_id, c) for c in np.unique(components[close]))
         return pd.DataFrame(found, columns=["doc_id", "group"], dtype="int64")
 
     return compare
@@ -219,7 +230,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
         .where(estimated_similarity("bits", "first_bits") >= percent / 100 - MARGIN)
         .select(F.col("first_id").alias("group"), "doc_id")
     )
-    candidates = store(texts.join(shared.select("doc_id").distinct(), "doc_id"), f"{folder}/candidate-texts")
+    # The candidates grow with the corpus: a shuffle at every size, no broadcast that tips over.
+    sharing = shared.select("doc_id").distinct().hint("shuffle_merge")
+    candidates = store(texts.join(sharing, "doc_id"), f"{folder}/candidate-texts")
     near = store(near, f"{folder}/near")
     links = store(
         _search_blocks(
@@ -241,13 +254,13 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
         .where("parts > 1 and size > 2")
     )
     unsettled = store(
-        labelled.join(largest, "band").join(classes.select("doc_id", *PACKED), "doc_id")
-        .select(F.col("band").alias("group"), "doc_id", "component", "largest", *PACKED),
+        labelled.join(largest, "band").join(classes.select("doc_id", *PACKED, "bands"), "doc_id")
+        .select(F.col("band").alias("group"), "doc_id", "component", "largest", *PACKED, "bands"),
         f"{folder}/unsettled",
     )
     searches = store(
         _search_blocks(
-            unsettled.drop("largest"), unsettled.where("component != largest").drop("largest"),
+            unsettled, unsettled.where("component != largest"),
             _components_to_search(percent), "doc_id long, group long",
         ).distinct(),
         f"{folder}/searches",
