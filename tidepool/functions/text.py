@@ -10,8 +10,9 @@ WORD_PATTERN = r"[\p{L}\p{N}_']+"
 
 # One CSV field with the separator before it: a double-quoted field (a doubled
 # quote inside stands for one quote) or an unquoted run up to the next comma.
-# Spaces right after a comma are skipped.
-CSV_FIELD_PATTERN = r'(?:^|, *)("(?:[^"]|"")*"|[^,]*)'
+# Spaces right after a comma are skipped.  Possessive runs keep long quoted
+# fields off the matcher's stack.
+CSV_FIELD_PATTERN = r'(?:^|(?<=,) *)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # A finite decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
