@@ -8,7 +8,7 @@ instead of failing the job (ANSI mode stays on).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names that hold a JSON integer number.
@@ -32,10 +32,30 @@ def utf8_text(c) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# Stands behind the text in the array that is parsed, to see where the text ended.
+END_OF_TEXT = "end-of-payload:5d1f3a"
+
+
 def parse_json_object(text) -> Column:
-    """VARIANT of a JSON object; NULL for malformed JSON or any other value."""
+    """VARIANT of a JSON object; NULL for malformed JSON or any other value.
+
+    The JSON parser stops at the end of the first value, so the text is parsed
+    as the first element of an array with a known second one; anything after
+    the object puts the array out of shape.
+    """
     t = _col(text)
-    return F.when(t.rlike(r"^\s*\{"), F.try_parse_json(t))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{END_OF_TEXT}"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == END_OF_TEXT
+    return F.when(t.rlike(r"^\s*\{") & whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def with_json_object(df: DataFrame, name: str, text) -> DataFrame:
+    """Add the parsed JSON object as column ``name``, parsed once per row.
+
+    The value comes out of a generator, which filters on it cannot cross, so
+    the optimizer never copies the parsing into them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_json_object(text).alias(name)))))
 
 
 def variant_type(v, path: str) -> Column:

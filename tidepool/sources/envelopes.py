@@ -94,7 +94,7 @@ def decode_user_events(df: DataFrame) -> DataFrame:
     ``schema`` when userId is not integer text or the time does not parse.
     """
     text = P.utf8_text("value")
-    out = df.withColumn("value_text", text).withColumn("_v", P.parse_json_object("value_text"))
+    out = P.with_json_object(df.withColumn("value_text", text), "_v", "value_text")
     f = P.typed_fields("_v", USER_EVENT_PAYLOAD)
     out = out.withColumns(
         {
@@ -127,7 +127,7 @@ def decode_words(df: DataFrame) -> DataFrame:
     ``decoded`` is true for UTF-8 JSON objects; ``complete`` also requires a
     non-null word and a parseable time.
     """
-    out = df.withColumn("_v", P.parse_json_object(P.utf8_text("value")))
+    out = P.with_json_object(df, "_v", P.utf8_text("value"))
     f = P.typed_fields("_v", WORD_PAYLOAD)
     out = out.withColumns({"word": f["word"], "event_time": f["timestamp"], "decoded": F.col("_v").isNotNull()})
     out = out.withColumn(
