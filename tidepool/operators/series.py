@@ -53,7 +53,8 @@ def trend_outliers(df: DataFrame, values: str = "values", next_step: bool = True
     population standard deviation of the fit's residuals; the flag is a
     strict ``|last - prediction| > 3 * deviation``.  Series shorter than 2,
     a null array or null elements give ``error_reason`` and NULL numbers.
-    For n = 2 the line is flat through the first point.
+    Where all fitted points are equal (always so for n = 2) the line is flat
+    through them and the deviation is exactly 0, free of rounding noise.
     """
     v = F.col(values)
     d = df.withColumn("n", F.coalesce(F.size(v), F.lit(0)).cast("int"))
@@ -65,11 +66,12 @@ def trend_outliers(df: DataFrame, values: str = "values", next_step: bool = True
     )
     d = d.withColumn("_pts", indexed_points(F.slice(v, 1, F.greatest(F.col("n") - 1, F.lit(1)))))
     d = _fit_columns(d, "_pts")
-    single = F.col("n") == 2
+    fitted = F.transform("_pts", lambda p: p["y"])
+    flat = F.array_min(fitted) == F.array_max(fitted)
     d = d.withColumns(
         {
-            "_b": F.when(single, F.lit(0.0)).otherwise(F.col("_slope")),
-            "_a": F.when(single, F.try_element_at(v, F.lit(1))).otherwise(F.col("_intercept")),
+            "_b": F.when(flat, F.lit(0.0)).otherwise(F.col("_slope")),
+            "_a": F.when(flat, F.try_element_at(v, F.lit(1))).otherwise(F.col("_intercept")),
         }
     )
     d = d.withColumn("_resid", F.transform("_pts", lambda p: p["y"] - (F.col("_a") + F.col("_b") * p["x"])))

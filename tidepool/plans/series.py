@@ -73,7 +73,7 @@ def _outlier_of_group(pdf):
         out["error_reason"] = "too_short"
     else:
         train = np.array(ys[:-1], dtype=float)
-        if n == 2:
+        if (train == train[0]).all():
             slope, intercept = 0.0, float(train[0])
         else:
             x = np.arange(n - 1, dtype=float)
