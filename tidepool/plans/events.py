@@ -14,7 +14,7 @@ from tidepool.operators import enrich
 from tidepool.operators.quality import route_by_tag, write_by_tag
 from tidepool.session import run_folder
 from tidepool.sources import envelopes as E
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_back, read_table
 
 ROUTE_TAGS = ["play", "pause", "seek", "stop", "signup", "click"]
 
@@ -44,12 +44,12 @@ def refreshing_side_join_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def user_events_refreshing_side_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user-event stream enriched with key versions, re-reading the key table every micro-batch."""
     from tidepool.session import use_utc
-    from tidepool.sources.tables import table_path
+    from tidepool.sources.tables import table_path, table_stream_path
     from tidepool.streaming.jobs import refreshing_side_join
 
     use_utc(spark)
     folder = run_folder(spark, "refreshing_side_join")
-    refreshing_side_join(spark, sf_dir, table_path(sf_dir, "api_keys"), folder, glob="envelopes.parquet")
+    refreshing_side_join(spark, table_stream_path(sf_dir, "envelopes"), table_path(sf_dir, "api_keys"), folder)
     return spark.read.parquet(f"{folder}/out").select(
         "partition", "offset", "user_id", "event_time", "api_key", "account_id", "plan", "valid_from"
     )
@@ -104,7 +104,10 @@ def load_with_rejects(classified: DataFrame, events_folder: str, rejects_folder:
 
 def user_events_load_with_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "user_events_load")
-    classified = classify_user_events(spark, sf_dir)
+    # Decoded once; both outputs are written from the stored rows.
+    decoded = classify_user_events(spark, sf_dir)
+    decoded.write.parquet(f"{folder}/classified")
+    classified = read_back(decoded, f"{folder}/classified")
     load_with_rejects(classified, f"{folder}/events", f"{folder}/rejects")
     valid = spark.read.parquet(f"{folder}/events").select(
         "*", F.lit(None).cast("string").alias("reject_reason"), F.lit(None).cast("timestamp").alias("reject_window")
@@ -140,7 +143,7 @@ def user_events_route_by_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
     tagged = route_by_tag(events, "type", ROUTE_TAGS).select("partition", "offset", "user_id", "tag")
     folder = run_folder(spark, "user_events_by_tag")
     write_by_tag(tagged, folder)
-    return spark.read.parquet(folder).select("partition", "offset", "user_id", "tag")
+    return read_back(tagged, folder)
 
 
 def dead_letter_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -159,7 +162,7 @@ def dead_letter_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     folder = run_folder(spark, "dead_letter_split")
     write_by_tag(out, folder, "status")
-    return spark.read.parquet(folder).select("partition", "offset", "status", "account_id", "error_reason", "input")
+    return read_back(out, folder)
 
 
 def multi_stage_dead_letter(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,9 +191,8 @@ def multi_stage_dead_letter(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.when(F.col("step").isNotNull(), F.col("value_text")).alias("input"),
     )
     folder = run_folder(spark, "multi_stage_dead_letter")
-    out.where("status = 'failed'").write.parquet(f"{folder}/dead_letter")
-    out.where("status = 'ok'").write.parquet(f"{folder}/ok")
-    return spark.read.parquet(f"{folder}/ok").unionByName(spark.read.parquet(f"{folder}/dead_letter"))
+    write_by_tag(out, folder, "status")
+    return read_back(out, folder)
 
 
 def user_event_sessions(

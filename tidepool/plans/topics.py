@@ -16,7 +16,7 @@ from tidepool.operators.quality import write_by_tag
 from tidepool.session import run_folder
 from tidepool.sinks.topics import publish
 from tidepool.sources import envelopes as E
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_back, read_table
 
 
 # --- numbers -----------------------------------------------------------------
@@ -149,7 +149,7 @@ def kv_validate_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = kv_outcomes(E.read_topics(spark, sf_dir, "kv", "value"))
     folder = run_folder(spark, "kv_validate")
     write_by_tag(out, folder, "outcome")
-    return spark.read.parquet(folder).select("partition", "offset", "entry_key", "entry_value", "outcome")
+    return read_back(out, folder)
 
 
 # --- person schema versions ------------------------------------------------------------
@@ -174,9 +174,9 @@ def person_schema_conform(spark: SparkSession, sf_dir: str) -> DataFrame:
     recs = E.read_topics(spark, sf_dir, "person", "value")
     conformed = conform_person(recs)
     folder = run_folder(spark, "person_conform")
-    write_by_tag(conformed.withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("dead_letter")), folder, "status")
-    ok = spark.read.parquet(f"{folder}/status=ok")
-    return ok.select("partition", "offset", "first", "last", "middle")
+    split = conformed.withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("dead_letter"))
+    write_by_tag(split, folder, "status")
+    return read_back(split, folder).where("status = 'ok'").select("partition", "offset", "first", "last", "middle")
 
 
 # --- replay, relay and batching -------------------------------------------------------------

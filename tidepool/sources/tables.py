@@ -12,6 +12,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(base_dir: str, name: str) -> str:
+    """Path under which a stream finds table ``name``, stored as one file or as a folder of files.
+
+    File streams take a plain path for a folder; a pattern may match either.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """What was written of ``df`` to ``path``, with its columns also where no row was."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
     """Read table ``name`` under ``base_dir``; project ``columns`` at the scan."""
     use_utc(spark)

@@ -2,8 +2,8 @@
 
 * Envelope streams read landed envelope files (or Kafka) with a fixed schema
   and an optional cap of new files per trigger.
-* Redeliveries are removed with ``dropDuplicatesWithinWatermark`` on the
-  record id, keyed to broker time, so dedup state is bounded.
+* Redeliveries are removed by record id.  No record is ever too late for
+  that, so the ids seen are kept for the whole stream, on disk in RocksDB.
 * Update-mode results go through :func:`update_log_sink`: each micro-batch's
   updates are written under their batch id (a replayed batch overwrites
   its own folder), and :func:`latest_updates` reads the last update per key.
@@ -17,13 +17,22 @@ from the one it is given.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.sources.envelopes import ENVELOPE_SCHEMA, RECORD_ID
 
-DEFAULT_DEDUP_DELAY = "2 hours"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Progress reports kept of a query; reports that sum over a stream read them all.
+KEPT_REPORTS = 100_000
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB on disk instead of the executors' memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", KEPT_REPORTS)
 
 
 def file_stream(
@@ -67,9 +76,10 @@ def kafka_stream(spark: SparkSession, servers: str, topics, starting: str = "ear
     )
 
 
-def distinct_stream_records(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered records of a stream; state for a record id is kept ``delay`` past its broker time."""
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+def distinct_stream_records(stream: DataFrame) -> DataFrame:
+    """Drop redelivered records of a stream, however late first deliveries and copies arrive."""
+    use_disk_state(stream.sparkSession)
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -80,12 +90,12 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def drain(query: StreamingQuery, timeout_s: float = 60.0) -> StreamingQuery:
+def drain(query: StreamingQuery, timeout_s: float = 3600.0) -> StreamingQuery:
     """Process all available input, then wait for one trigger that brings no new rows.
 
     That trigger is the one in which an advanced watermark closes windows, so
     after it returns every window that the final watermark closes has been
-    emitted.
+    emitted.  Raises ``TimeoutError`` if there is none within ``timeout_s``.
     """
     import time
 
@@ -98,7 +108,11 @@ def drain(query: StreamingQuery, timeout_s: float = 60.0) -> StreamingQuery:
             getattr(p, "numInputRows", 1) == 0 for p in progress if not isinstance(p, dict)
         ):
             break
+        if query.exception():
+            raise query.exception()
         time.sleep(0.2)
+    else:
+        raise TimeoutError(f"no idle trigger within {timeout_s} s; windows may still be open")
     query.processAllAvailable()
     if query.exception():
         raise query.exception()
@@ -120,11 +134,11 @@ def update_log_sink(folder: str):
 
 
 def latest_updates(spark: SparkSession, folder: str, keys, schema: str | None = None) -> DataFrame:
-    """The last update per key from an update log; empty (with ``schema``) if nothing was written."""
+    """The last update per key from an update log; empty (with ``schema``) if no batch was written."""
     try:
         log = spark.read.parquet(folder)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     keys = list(keys)
