@@ -1,16 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str) -> str:
-    return os.path.join(DATA_DIR, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -20,11 +12,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidepool-tests-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidepool-tests-"))
     yield session
     session.stop()
 

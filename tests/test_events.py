@@ -4,7 +4,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from brute import records, user_events
-from conftest import sf_dir
+from data_folders import sf_dir
 
 from tidepool.plans import events as EV
 

@@ -1,4 +1,4 @@
-from conftest import sf_dir
+from data_folders import sf_dir
 from pyspark.sql import functions as F
 
 from tidepool.operators import extend as X

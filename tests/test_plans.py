@@ -1,7 +1,7 @@
 """Physical-plan properties that matter at scale: pruning, pushdown, one shuffle, no Python."""
 
 import pytest
-from conftest import sf_dir
+from data_folders import sf_dir
 
 from tidepool.plans import ads as A
 from tidepool.plans import events as EV

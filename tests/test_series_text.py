@@ -2,7 +2,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import assert_same, duck
 
 from tidepool.operators import series, stats

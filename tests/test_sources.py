@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import sf_dir
+from data_folders import sf_dir
 
 from tidepool.functions.payloads import attributes
 from tidepool.sources.files import MissingSqlParameter, read_csv, read_lines, run_sql_file

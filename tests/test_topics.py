@@ -3,7 +3,7 @@ import json
 
 import pytest
 from brute import obj, records, text
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import assert_same, duck
 
 from tidepool.plans import requests as RQ

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import assert_same, duck
 
 from tidepool.plans import viewing as V
@@ -13,48 +13,35 @@ def ts(s):
     return dt.datetime.fromisoformat(s)
 
 
-def fixture_intervals(spark):
-    """22 back-to-back 1 s intervals: runs per id {1: [1,3,5,1], 2: [5], 3: [1,2], 4: [2,2]}, runs 1 s apart."""
-    runs = {1: [1, 3, 5, 1], 2: [5], 3: [1, 2], 4: [2, 2]}
-    cycle = [333, 455, 789, 888, 444]
-    rows = []
-    for vid, lengths in runs.items():
-        t = dt.datetime(2024, 1, 1, 1, 1, 1)
-        for length in lengths:
-            for i in range(length):
-                rows.append((vid, t, t + dt.timedelta(seconds=1), "Tennis", cycle[i]))
-                t += dt.timedelta(seconds=1)
-            t += dt.timedelta(seconds=1)
-    return spark.createDataFrame(
-        rows, "id bigint, start_time timestamp_ntz, end_time timestamp_ntz, show_name string, bytes bigint"
-    )
+# Made-up rows for the test: viewer, start and end in seconds after midnight, bytes.
+SHORT_EVENING = [
+    (5, 0, 40, 100), (5, 40, 100, 250), (5, 100, 130, 50),
+    (5, 160, 200, 70),
+    (6, 10, 20, 5),
+    (6, 21, 3700, 900), (6, 3700, 3760, 100),
+]
+#: Viewer, session, start, end, bytes: worked out by hand from the rows above.
+SHORT_EVENING_SESSIONS = [
+    (5, 1, 0, 130, 400), (5, 2, 160, 200, 70), (6, 1, 10, 20, 5), (6, 2, 21, 3760, 1000),
+]
+
+
+def short_evening(spark):
+    midnight = ts("2024-03-02 00:00:00")
+    rows = [(v, midnight + dt.timedelta(seconds=a), midnight + dt.timedelta(seconds=b), "News", n) for v, a, b, n in SHORT_EVENING]
+    return spark.createDataFrame(rows, "id bigint, start_time timestamp_ntz, end_time timestamp_ntz, show_name string, bytes bigint")
 
 
-def test_fixture_session_summary(spark):
-    got = {
-        (r.id, r.session_number): (r.group_start_time.time().isoformat(), r.group_end_time.time().isoformat(), r.total_seconds, r.total_bytes)
-        for r in V.session_summary(fixture_intervals(spark)).collect()
-    }
-    assert got == {
-        (1, 1): ("01:01:01", "01:01:02", 1, 333),
-        (1, 2): ("01:01:03", "01:01:06", 3, 1577),
-        (1, 3): ("01:01:07", "01:01:12", 5, 2909),
-        (1, 4): ("01:01:13", "01:01:14", 1, 333),
-        (2, 1): ("01:01:01", "01:01:06", 5, 2909),
-        (3, 1): ("01:01:01", "01:01:02", 1, 333),
-        (3, 2): ("01:01:03", "01:01:05", 2, 788),
-        (4, 1): ("01:01:01", "01:01:03", 2, 788),
-        (4, 2): ("01:01:04", "01:01:06", 2, 788),
-    }
-
-
-@pytest.mark.parametrize("bucket_seconds", [1, 2, 3600])
-def test_sessions_cross_bucket_borders(spark, bucket_seconds):
-    """Tiny buckets cut runs into many pieces; the stitched result must not change."""
-    s = V.session_summary(fixture_intervals(spark), bucket_seconds=bucket_seconds)
-    got = sorted((r.id, r.session_number, r.total_bytes) for r in s.collect())
-    assert got == [(1, 1, 333), (1, 2, 1577), (1, 3, 2909), (1, 4, 333), (2, 1, 2909),
-                   (3, 1, 333), (3, 2, 788), (4, 1, 788), (4, 2, 788)]
+@pytest.mark.parametrize("bucket_seconds", [7, 60, 3600])
+def test_sessions_by_hand_whatever_the_buckets(spark, bucket_seconds):
+    """Small buckets cut sessions into many pieces; the stitched result must not change."""
+    midnight = ts("2024-03-02 00:00:00")
+    found = V.session_summary(short_evening(spark), bucket_seconds=bucket_seconds).collect()
+    assert sorted(
+        (r.id, r.session_number, (r.group_start_time - midnight).seconds, (r.group_end_time - midnight).seconds, r.total_bytes)
+        for r in found
+    ) == SHORT_EVENING_SESSIONS
+    assert all(r.total_seconds == (r.group_end_time - r.group_start_time).seconds for r in found)
 
 
 def odd_intervals(spark):
