@@ -285,7 +285,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     return (
         sketches.select("doc_id", *same_set).join(representatives, same_set, "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
