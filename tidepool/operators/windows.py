@@ -6,7 +6,7 @@ final result and the batch result over the same records agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import sessions as S
@@ -74,3 +74,24 @@ def sliding_counts(df: DataFrame, time_col: str, size: str, slide: str, *keys: s
     return df.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias("count")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "count"
     )
+
+
+def running_max(df: DataFrame, keys, order: str, value: str, out: str, width: int, before: int = 0) -> DataFrame:
+    """Add the largest ``value`` among a key's rows up to each row's ``order`` minus ``before``.
+
+    ``order`` is a whole number.  Each key's rows are cut into buckets of
+    ``width``; windows run inside buckets, and what earlier buckets reached is
+    carried over from one row per bucket, so that a key with very many rows is
+    spread over tasks.
+    """
+    keys = list(keys)
+    cut = df.withColumn("_bucket", F.floor(F.col(order) / width))
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -before)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = cut.groupBy(*keys, "_bucket").agg(F.max(value).alias("_top")).select(
+        *keys, "_bucket", F.max("_top").over(earlier).alias("_carried")
+    )
+    return (
+        cut.withColumn("_own", F.max(value).over(in_bucket)).join(carried, [*keys, "_bucket"])
+        .withColumn(out, F.greatest("_own", "_carried")).drop("_bucket", "_own", "_carried")
+    )

@@ -71,6 +71,11 @@ def read_topics(spark: SparkSession, base_dir: str, topics, *columns: str) -> Da
     return distinct_records(df)
 
 
+def read_topics_all(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Distinct records of every topic from landed envelopes."""
+    return distinct_records(read_table(spark, base_dir, "envelopes").select(*dict.fromkeys([*RECORD_ID, *columns])))
+
+
 def read_kafka(spark: SparkSession, servers: str, topics, starting: str = "earliest") -> DataFrame:
     """Batch read of Kafka topics in the envelope layout (needs the Kafka connector)."""
     topics = [topics] if isinstance(topics, str) else list(topics)
