@@ -17,7 +17,7 @@ def test_join_checked_same_result_with_and_without_broadcast(spark):
     big = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (None, "n")], "k int, v string")
     small = spark.createDataFrame([(1, 10), (3, 30)], "k int, w int")
     a = sorted(enrich.join_checked(big, small, "k", "left").collect(), key=repr)
-    b = sorted(enrich.join_checked(big, small, "k", "left", row_limit=0).collect(), key=repr)
+    b = sorted(enrich.join_checked(big, small, "k", "left", byte_limit=0).collect(), key=repr)
     assert a == b and len(a) == 4
 
 

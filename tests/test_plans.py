@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale: pruning, pushdown, one shuffle, no Python."""
 
+import re
+
 import pytest
 from data_folders import sf_dir
 
@@ -66,8 +68,11 @@ def test_series_fit_needs_no_shuffle(spark):
     assert "Exchange" not in p
 
 
-def test_session_summary_with_hot_viewers_still_shuffles_rows_once(spark):
+def test_session_plan_does_not_depend_on_the_rows(spark):
     v = V.read_table(spark, SF, "viewing", *V.VIEWING_COLUMNS)
-    p = final_plan(V.session_summary(v, bucket_seconds=30 * 86400, hot_rows=50))
-    shuffles_of_rows = sum(1 for line in p.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line)
-    assert shuffles_of_rows == 1, p
+    one_viewer = v.where("id = 1")
+
+    def operators(df):
+        return [re.sub(r"[^A-Za-z]*([A-Za-z]+).*", r"\1", line) for line in plan(V.session_summary(df)).splitlines() if "Filter" not in line]
+
+    assert operators(v) == operators(one_viewer)

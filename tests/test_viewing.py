@@ -152,27 +152,21 @@ def test_insert_rows_by_name(spark, scratch):
     assert sorted((r.a, r.b) for r in spark.table("insert_test").collect()) == [(1, "x"), (2, "y's")]
 
 
-@pytest.mark.parametrize("hot_rows", [50, 200])
-def test_hot_viewers_get_finer_buckets_with_same_result(spark, hot_rows):
-    """A month-wide base bucket, so every viewer above ``hot_rows`` gets a finer width of its own."""
+@pytest.mark.parametrize("bucket_seconds", [60, 30 * 86400])
+def test_sessions_do_not_depend_on_the_bucket_width(spark, bucket_seconds):
+    """From a few intervals in a bucket to all of a viewer's in one."""
     v = V.read_table(spark, SF, "viewing", *V.VIEWING_COLUMNS)
-    from tidepool.operators import sessions as S
-
-    base = 30 * 86400
-    widths = S.hot_key_widths(V.valid_intervals(v), "id", "start_time", base, hot_rows)
-    assert widths is not None
-    assert all(r._w < base * 1_000_000 for r in widths.collect())
     con = duck(SF)
-    assert_same(V.session_summary(v, base, hot_rows), con, V.SESSION_SUMMARY_SQL)
-    assert_same(V.labeled_sessions(v, base, hot_rows), con, V.SESSION_LABELS_SQL)
-    assert_same(V.literal_sessions(v, base, hot_rows), con, V.LITERAL_SESSIONS_SQL)
-    assert_same(V.gaps_to_previous(v, base, hot_rows), con, V.GAP_TO_PREVIOUS_SQL)
+    assert_same(V.session_summary(v, bucket_seconds), con, V.SESSION_SUMMARY_SQL)
+    assert_same(V.labeled_sessions(v, bucket_seconds), con, V.SESSION_LABELS_SQL)
+    assert_same(V.literal_sessions(v, bucket_seconds), con, V.LITERAL_SESSIONS_SQL)
+    assert_same(V.gaps_to_previous(v, bucket_seconds), con, V.GAP_TO_PREVIOUS_SQL)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [2, 16])
-def test_literal_with_fine_containment_buckets(spark, rows_per_bucket):
+@pytest.mark.parametrize("rows_per_cell", [2, 16])
+def test_literal_with_fine_containment_cells(spark, rows_per_cell):
     v = V.read_table(spark, SF, "viewing", *V.VIEWING_COLUMNS)
-    assert_same(V.literal_sessions(v, rows_per_bucket=rows_per_bucket), duck(SF), V.LITERAL_SESSIONS_SQL)
+    assert_same(V.literal_sessions(v, rows_per_cell=rows_per_cell), duck(SF), V.LITERAL_SESSIONS_SQL)
 
 
 def test_literal_on_heavily_overlapping_viewer(spark):
@@ -182,8 +176,8 @@ def test_literal_on_heavily_overlapping_viewer(spark):
         s = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=7 * i)
         rows.append((5, s, s + dt.timedelta(seconds=30 + (i % 5) * 20), "L", i))
     df = spark.createDataFrame(rows, "id bigint, start_time timestamp_ntz, end_time timestamp_ntz, show_name string, bytes bigint")
-    fine = {(r.id, r.session_number): (r.total_bytes, r.group_start_time, r.group_end_time) for r in V.literal_sessions(df, rows_per_bucket=4).collect()}
-    coarse = {(r.id, r.session_number): (r.total_bytes, r.group_start_time, r.group_end_time) for r in V.literal_sessions(df, rows_per_bucket=10_000).collect()}
+    fine = {(r.id, r.session_number): (r.total_bytes, r.group_start_time, r.group_end_time) for r in V.literal_sessions(df, rows_per_cell=4).collect()}
+    coarse = {(r.id, r.session_number): (r.total_bytes, r.group_start_time, r.group_end_time) for r in V.literal_sessions(df, rows_per_cell=10_000).collect()}
     assert fine == coarse
     spans = {(r.id, r.session_number): (r.group_start_time, r.group_end_time) for r in V.session_summary(df).collect()}
     for k, (total, s, e) in fine.items():

@@ -1,7 +1,7 @@
 """Enrichment joins: dictionary lookups, point-in-time (as-of) lookups, window side lists.
 
-Side tables are broadcast only after their row count has been checked
-against a bound; beyond it the same plan runs as a shuffle join, where
+Side tables are broadcast only after their size has been checked against a
+bound; beyond it the same plan runs as a shuffle join, where
 adaptive execution splits hot keys.
 """
 
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table (in rows) that is shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest side table, in bytes of its rows as JSON, that is shipped to every task.
+BROADCAST_BYTES = 64 << 20
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only if it has at most ``row_limit`` rows."""
-    n = small.count()
-    side = F.broadcast(small) if n <= row_limit else small
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", byte_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only if its rows take at most ``byte_limit`` bytes."""
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    side = F.broadcast(small) if size <= byte_limit else small
     return big.join(side, on, how)
 
 
@@ -40,7 +40,7 @@ def as_of_lookup(
     event_time: str,
     version_time: str,
     *values: str,
-    row_limit: int = BROADCAST_ROW_LIMIT,
+    byte_limit: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Attach the version of ``key`` in effect at ``event_time``.
 
@@ -51,7 +51,7 @@ def as_of_lookup(
     Events with no version in effect get NULL values and ``version_time``.
     """
     lists = version_lists(versions, key, version_time, *values)
-    joined = join_checked(events, lists, key, "left", row_limit)
+    joined = join_checked(events, lists, key, "left", byte_limit)
     eligible = F.filter(F.coalesce("_versions", F.array()), lambda v: v["_t"] <= F.col(event_time))
     pick = F.try_element_at(eligible, F.lit(-1))
     picked = joined.withColumn("_pick", F.when(F.size(eligible) > 0, pick))

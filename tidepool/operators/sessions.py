@@ -8,11 +8,8 @@ per key and bucket) carries the previous bucket's last row and the running
 count of session starts across bucket borders, and is joined back on
 (key, bucket), which is how the rows are already partitioned.
 
-The bucket width bounds the work of one task.  Keys with more than
-``hot_rows`` rows get their own, finer width: span / sqrt(rows), which keeps
-both one bucket's rows and that key's number of buckets near sqrt(rows).
-The table of such widths has at most total_rows / hot_rows entries and is
-broadcast only after its size has been checked.
+The bucket width bounds the work of one task, and the plan is the same for
+every key, however many rows it has.
 """
 
 from __future__ import annotations
@@ -20,11 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import cut_lineage
-
 DEFAULT_BUCKET_SECONDS = 3600
-DEFAULT_HOT_ROWS = 1_000_000
-WIDTH_TABLE_ROW_LIMIT = 2_000_000
+#: Intervals of one key that a containment join compares with a span at once.
+ROWS_PER_CELL = 256
 
 
 def time_bucket(c, seconds: int) -> Column:
@@ -54,58 +49,15 @@ def past_end(start: Column, prev_end: Column) -> Column:
     return start >= prev_end
 
 
-def hot_key_widths(
-    df: DataFrame, key: str, start: str, base_seconds: int, hot_rows: int, rows_per_bucket: int | None = None
-):
-    """Bucket widths (microseconds, column ``_w``) for keys with more than ``hot_rows`` rows.
-
-    The width is span / sqrt(rows) by default, or span * rows_per_bucket /
-    rows when ``rows_per_bucket`` is given (about that many rows per bucket
-    if times are spread evenly).  Only keys whose width comes out finer than
-    ``base_seconds`` are listed, so the table has at most
-    total_rows / min(hot_rows, rows_per_bucket) entries.  Returns None when
-    no key qualifies, so ordinary data keeps the plain fixed-width plan.
-    The widths are checkpointed once computed.
-    """
-    micros = F.unix_micros(F.col(start).cast("timestamp"))
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
-        .where(F.col("_n") > F.lit(hot_rows))
-    )
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    if rows_per_bucket is None:
-        width = F.floor(span / F.sqrt(F.col("_n").cast("double")))
-    else:
-        width = F.floor(span * F.lit(float(rows_per_bucket)) / F.col("_n").cast("double"))
-    base = base_seconds * 1_000_000
-    widths = stats.select(key, F.greatest(width.cast("long"), F.lit(1)).alias("_w")).where(F.col("_w") < F.lit(base))
-    widths = cut_lineage(widths)
-    return widths if widths.count() > 0 else None
-
-
-def with_bucket(df: DataFrame, key: str, start: str, bucket_seconds: int, widths=None) -> DataFrame:
-    """Add ``_b``: the start's bucket, fixed width or the key's own width from ``widths``."""
-    if widths is None:
-        return df.withColumn("_b", time_bucket(start, bucket_seconds))
-    side = F.broadcast(widths) if widths.count() <= WIDTH_TABLE_ROW_LIMIT else widths
-    micros = F.unix_micros(F.col(start).cast("timestamp"))
-    width = F.coalesce(F.col("_w"), F.lit(bucket_seconds * 1_000_000))
-    b = F.coalesce(F.floor(micros / width).cast("long"), F.lit(0).cast("long"))
-    return df.join(side, key, "left").withColumn("_b", b).drop("_w")
-
-
-def bucketed_rows(
-    df: DataFrame, key: str, start: str, bucket_seconds: int, distinct: bool = False, widths=None
-) -> DataFrame:
+def bucketed_rows(df: DataFrame, key: str, start: str, bucket_seconds: int, distinct: bool = False) -> DataFrame:
     """Rows with their time bucket ``_b``, hash-partitioned on (key, bucket), optionally distinct."""
-    rows = with_bucket(df, key, start, bucket_seconds, widths).repartition(key, "_b")
+    rows = df.withColumn("_b", time_bucket(start, bucket_seconds)).repartition(key, "_b")
     return rows.distinct() if distinct else rows
 
 
 def _bucketed_runs(
     df: DataFrame, key: str, order, start: str, end: str, bucket_seconds: int, distinct: bool = False,
-    breaks=touching, widths=None,
+    breaks=touching,
 ):
     """Per-row local run state plus the per-bucket summary that stitches buckets.
 
@@ -113,7 +65,7 @@ def _bucketed_runs(
     serves ``distinct`` (the bucket is a function of the row, so exact copies
     meet in the same partition), the windows and the join back.
     """
-    rows = bucketed_rows(df, key, start, bucket_seconds, distinct, widths)
+    rows = bucketed_rows(df, key, start, bucket_seconds, distinct)
     w = Window.partitionBy(key, "_b").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns(
@@ -169,7 +121,6 @@ def label_runs(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     distinct: bool = False,
     breaks=touching,
-    widths=None,
 ) -> DataFrame:
     """Label each row with its neighbours and session in the per-key order.
 
@@ -180,10 +131,9 @@ def label_runs(
     (1, 2, ... per key).  With ``distinct`` exact repeated rows count once.
     ``breaks(start, prev_end)`` decides when a row opens a new session; the
     previous end is the end of the previous row in ``order``, which must not
-    decrease along that order.  ``widths`` (from :func:`hot_key_widths`)
-    gives large keys their own finer buckets.
+    decrease along that order.
     """
-    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct, breaks, widths)
+    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct, breaks)
     j = rows.join(buckets, [key, "_b"])
     first = F.col("_rn") == 1
     out = j.withColumns(
@@ -213,7 +163,6 @@ def summarize_runs(
     measure: str = "bytes",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     distinct: bool = False,
-    widths=None,
 ) -> DataFrame:
     """One row per (key, session_number): earliest start, latest end, summed measure.
 
@@ -222,7 +171,7 @@ def summarize_runs(
     joined to the bucket summary and re-aggregated, so the join and the last
     shuffle carry far fewer rows than the input.
     """
-    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct, widths=widths)
+    rows, buckets = _bucketed_runs(df, key, order, start, end, bucket_seconds, distinct)
     partial = rows.groupBy(key, "_b", "_run").agg(
         F.min(start).alias("_s"), F.max(end).alias("_e"), F.sum(measure).alias("_m")
     )
@@ -259,26 +208,29 @@ def contained_in_spans(
     span_start: str = "span_start",
     span_end: str = "span_end",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    rows_bucketed: bool = False,
-    widths=None,
+    rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
     """Range join: pair each span with the rows whose interval lies inside it.
 
-    Spans are expanded over the time buckets they cover and equi-joined to
-    rows on (key, bucket of the row's start), then the containment test is
-    applied; no key's rows meet all of its spans.  With ``rows_bucketed``
-    the rows already carry ``_b`` (from :func:`bucketed_rows`), and only the
-    spans are shuffled for the join.
-
-    Cost: every span meets every row of the buckets it covers, so the pairs
-    tested are about rows per bucket x (rows + span copies).  Pass widths
-    from :func:`hot_key_widths` with ``rows_per_bucket`` so that dense keys
-    get buckets holding about that many rows: the pairs tested then grow
-    linearly with the rows, also for a key with many overlapping intervals.
+    ``rows`` carry their bucket ``_b`` (from :func:`bucketed_rows`).  Every
+    (key, bucket) is cut into equal cells of time, as many as give about
+    ``rows_per_cell`` rows each.  Spans are expanded over the cells they cover
+    in buckets that hold rows, joined on (key, bucket, cell of the row's
+    start), and tested.  The pairs tested so grow linearly with the rows, also
+    where one key has a burst of them, and no key's rows meet all of its spans.
     """
-    sb = with_bucket(spans, key, span_start, bucket_seconds, widths).withColumnRenamed("_b", "_sb")
-    se = with_bucket(sb, key, span_end, bucket_seconds, widths).withColumnRenamed("_b", "_se")
-    s = se.withColumn("_b", F.explode(F.sequence("_sb", F.greatest("_sb", "_se")))).drop("_sb", "_se")
-    r = rows if rows_bucketed else with_bucket(rows, key, start, bucket_seconds, widths)
-    j = r.join(s, [key, "_b"])
-    return j.where((F.col(start) >= F.col(span_start)) & (F.col(end) <= F.col(span_end))).drop("_b")
+    size = bucket_seconds * 1_000_000
+    cells = rows.groupBy(key, "_b").agg(F.ceil(F.count(F.lit(1)) / rows_per_cell).alias("_cells"))
+
+    def cell(time: str) -> Column:
+        """The cell of a time in bucket ``_b``; times outside count to the nearest cell."""
+        into = F.unix_micros(F.col(time).cast("timestamp")) - F.col("_b") * size
+        inside = F.greatest(F.lit(0), F.least(into, F.lit(size - 1)))
+        return F.floor(inside * F.col("_cells") / size)
+
+    covered = F.sequence(time_bucket(span_start, bucket_seconds), time_bucket(F.greatest(span_start, span_end), bucket_seconds))
+    s = spans.withColumn("_b", F.explode(covered)).join(cells, [key, "_b"])
+    s = s.withColumn("_cell", F.explode(F.sequence(cell(span_start), F.greatest(cell(span_start), cell(span_end))))).drop("_cells")
+    r = rows.join(cells, [key, "_b"]).withColumn("_cell", cell(start)).drop("_cells")
+    inside = (F.col(start) >= F.col(span_start)) & (F.col(end) <= F.col(span_end))
+    return r.join(s, [key, "_b", "_cell"]).where(inside).drop("_b", "_cell")

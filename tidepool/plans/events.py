@@ -195,24 +195,11 @@ def multi_stage_dead_letter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_back(out, folder)
 
 
-def user_event_sessions(
-    spark: SparkSession, sf_dir: str, gap: str = "30 minutes", hot_rows: int = 1_000_000
-) -> DataFrame:
-    """Each user's events grouped into sessions that close after ``gap`` of inactivity (half-open).
-
-    Per-user bucket widths for very active users are estimated from the
-    decoded records before redeliveries are removed (a map-only pass), so
-    estimating them costs no extra shuffle.
-    """
-    from tidepool.operators.sessions import DEFAULT_BUCKET_SECONDS, hot_key_widths
+def user_event_sessions(spark: SparkSession, sf_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's events grouped into sessions that close after ``gap`` of inactivity (half-open)."""
     from tidepool.operators.windows import gap_sessions
 
-    landed = read_table(spark, sf_dir, "envelopes", "topic", "partition", "offset", "value").where(
-        F.col("topic") == "user_events"
-    )
-    raw = E.decode_user_events(landed).where("decoded")
-    widths = hot_key_widths(raw, "user_id", "event_time", DEFAULT_BUCKET_SECONDS, hot_rows)
     events = E.user_events(spark, sf_dir)
-    return gap_sessions(events, "user_id", "event_time", gap, "type", "types", widths=widths).select(
+    return gap_sessions(events, "user_id", "event_time", gap, "type", "types").select(
         "user_id", "session_start", "session_end", "n", "types"
     )

@@ -38,16 +38,10 @@ def valid_intervals(df: DataFrame) -> DataFrame:
     return out.where(F.col("end_time") >= F.col("start_time"))
 
 
-def session_summary(
-    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
-) -> DataFrame:
-    """Per (id, session_number): bounds, whole seconds between them and total bytes.
-
-    Viewers with more than ``hot_rows`` intervals get finer time buckets.
-    """
+def session_summary(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per (id, session_number): bounds, whole seconds between them and total bytes."""
     valid = valid_intervals(intervals)
-    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
-    s = S.summarize_runs(valid, "id", ORDER, measure="bytes", bucket_seconds=bucket_seconds, distinct=True, widths=widths)
+    s = S.summarize_runs(valid, "id", ORDER, measure="bytes", bucket_seconds=bucket_seconds, distinct=True)
     return s.select(
         "id",
         "session_number",
@@ -98,13 +92,10 @@ def viewing_session_summary(spark: SparkSession, sf_dir: str, from_day=None, to_
     return session_summary(stored_intervals(spark, INTERVAL_TABLE, from_day, to_day).select(*VIEWING_COLUMNS))
 
 
-def labeled_sessions(
-    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
-) -> DataFrame:
+def labeled_sessions(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each distinct valid interval with its session number and the session's bounds."""
     valid = valid_intervals(intervals)
-    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
-    labeled = S.label_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths)
+    labeled = S.label_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True)
     return S.session_bounds(labeled, "id").select(
         *VIEWING_COLUMNS, "session_number", "session_start", "session_end"
     )
@@ -114,14 +105,10 @@ def viewing_session_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labeled_sessions(read_table(spark, sf_dir, "viewing", *VIEWING_COLUMNS))
 
 
-CONTAINMENT_ROWS_PER_BUCKET = 256
-
-
 def literal_sessions(
     intervals: DataFrame,
     bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS,
-    hot_rows: int = S.DEFAULT_HOT_ROWS,
-    rows_per_bucket: int = CONTAINMENT_ROWS_PER_BUCKET,
+    rows_per_cell: int = S.ROWS_PER_CELL,
 ) -> DataFrame:
     """Sessions by pairing the nth start with the nth end, then gathering contained intervals.
 
@@ -130,18 +117,16 @@ def literal_sessions(
     every interval of the viewer lying inside it, which with overlaps can
     be an interval of another session too.
 
-    The containment join buckets dense viewers finely (about
-    ``rows_per_bucket`` intervals per bucket), so the (span, interval)
-    pairs it tests stay linear in the intervals.
+    The containment join cuts busy hours of a viewer into cells of about
+    ``rows_per_cell`` intervals, so the (span, interval) pairs it tests stay
+    linear in the intervals.
     """
     valid = valid_intervals(intervals)
-    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
-    spans = S.summarize_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths).select(
+    spans = S.summarize_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True).select(
         "id", "session_number", F.col("session_start").alias("span_start"), F.col("session_end").alias("span_end")
     )
-    fine = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, rows_per_bucket, rows_per_bucket)
-    rows = S.bucketed_rows(valid, "id", "start_time", bucket_seconds, distinct=True, widths=fine)
-    members = S.contained_in_spans(rows, spans, "id", bucket_seconds=bucket_seconds, rows_bucketed=True, widths=fine)
+    rows = S.bucketed_rows(valid, "id", "start_time", bucket_seconds, distinct=True)
+    members = S.contained_in_spans(rows, spans, "id", bucket_seconds=bucket_seconds, rows_per_cell=rows_per_cell)
     out = members.groupBy("id", "session_number").agg(
         F.min("start_time").alias("group_start_time"),
         F.max("end_time").alias("group_end_time"),
@@ -161,13 +146,10 @@ def viewing_sessions_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return literal_sessions(read_table(spark, sf_dir, "viewing", *VIEWING_COLUMNS))
 
 
-def nested_sessions(
-    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
-) -> DataFrame:
+def nested_sessions(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per session with its intervals as an ordered array of records."""
     valid = valid_intervals(intervals)
-    widths = S.hot_key_widths(valid, "id", "start_time", bucket_seconds, hot_rows)
-    labeled = S.label_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths)
+    labeled = S.label_runs(valid, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True)
     rec = F.struct("start_time", "end_time", "bytes", "show_name")
     return labeled.groupBy("id", "session_number").agg(F.sort_array(F.collect_list(rec)).alias("intervals"))
 
@@ -176,12 +158,9 @@ def viewing_sessions_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nested_sessions(read_table(spark, sf_dir, "viewing", *VIEWING_COLUMNS))
 
 
-def gaps_to_previous(
-    intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS, hot_rows: int = S.DEFAULT_HOT_ROWS
-) -> DataFrame:
+def gaps_to_previous(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Previous end, next start and the gap in seconds, at full precision."""
-    widths = S.hot_key_widths(intervals, "id", "start_time", bucket_seconds, hot_rows)
-    labeled = S.label_runs(intervals, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True, widths=widths)
+    labeled = S.label_runs(intervals, "id", ORDER, bucket_seconds=bucket_seconds, distinct=True)
     gap = (F.unix_micros(F.col("start_time").cast("timestamp")) - F.unix_micros(F.col("prev_end").cast("timestamp"))) / 1e6
     return labeled.select(*VIEWING_COLUMNS, "prev_end", "next_start", gap.alias("gap_seconds"))
 
