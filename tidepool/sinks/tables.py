@@ -50,11 +50,17 @@ def write_table(
     """Drop ``name`` if present, write ``df`` to ``location`` and register it.
 
     ``cluster_cols`` stores rows of each partition sorted on those keys.
+    Rows are grouped by partition before the write, large partitions over
+    several tasks, so that no task writes a small file into each of them.
     ``require_partition_filter`` marks the table so that
     :func:`tidepool.sources.tables.scan_partitioned` refuses unrestricted reads.
     """
     drop_table(spark, name)
-    data = clustered(df, partition_cols, cluster_cols) if cluster_cols else df
+    data = df
+    if cluster_cols:
+        data = clustered(df, partition_cols, cluster_cols)
+    elif partition_cols:
+        data = df.hint("rebalance", *partition_cols)
     writer = data.write.mode(mode).format("parquet").option("path", location)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

@@ -62,6 +62,8 @@ def scan_partitioned(spark: SparkSession, table: str, column: str, low, high) ->
 
 
 def partition_range(spark: SparkSession, table: str, column: str):
-    """Smallest and largest value of a partition column (no data columns are read)."""
-    row = spark.table(table).agg(F.min(column), F.max(column)).first()
+    """Smallest and largest value of a partition column, from the catalog's list of partitions."""
+    kind = spark.table(table).schema[column].dataType
+    value = F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1).try_cast(kind)
+    row = spark.sql(f"SHOW PARTITIONS {table}").agg(F.min(value), F.max(value)).first()
     return row[0], row[1]
