@@ -145,6 +145,15 @@ def test_mix_keeps_even_sources_whole_and_budgets_uneven_ones(documents):
     assert max(per_pass.values()) == 1
 
 
+def test_mixed_blocks_are_numbered_through_each_pass(documents):
+    docs = documents(*((None if i % 3 else i, prose(20)) for i in range(900)))
+    mixed = mixing.mix_sources(docs, block_tokens=200).collect()
+    assert len(mixed) == pytest.approx(900, abs=2)
+    for source in ("src0", "src1"):
+        places = {r.place for r in mixed if r.source == source and r.epoch == 0}
+        assert places == set(range(1, max(places) + 1)) and len(places) > 10
+
+
 def test_mix_reaches_a_wanted_entropy(spark):
     import math
 

@@ -59,6 +59,29 @@ def mixing_exponent(sources: DataFrame, max_repeats: float = MAX_REPEATS, entrop
     return high if entropy is None else low
 
 
+def _with_running_totals(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``place`` in its pass over a source, and the tokens ``before`` it.
+
+    A large source has more blocks than one task should sort.  They are cut by
+    ``order`` into about as many stretches as a stretch has blocks; totals run
+    inside stretches, and over one row per stretch.
+    """
+    cut = blocks.withColumn("stretch", F.floor((F.col("order") / 2.0**64 + 0.5) * F.ceil(F.sqrt("blocks"))))
+    whole = Window.partitionBy("source", "epoch").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = cut.groupBy("source", "epoch", "stretch").agg(F.count("*").alias("n"), F.sum("size").alias("tokens_here")).select(
+        "source", "epoch", "stretch",
+        F.coalesce(F.sum("n").over(whole), F.lit(0)).alias("places"), F.coalesce(F.sum("tokens_here").over(whole), F.lit(0)).alias("passed"),
+    )
+    inside = Window.partitionBy("source", "epoch", "stretch").orderBy("order", "block").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        cut.withColumn("place", F.row_number().over(inside))
+        .withColumn("before", F.sum("size").over(inside) - F.col("size"))
+        .join(earlier, ["source", "epoch", "stretch"])
+        .withColumn("place", F.col("place") + F.col("places"))
+        .withColumn("before", F.col("before") + F.col("passed"))
+    )
+
+
 def mix_sources(
     docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: float | None = None, block_tokens: int = BLOCK_TOKENS, seed: int = 0
 ) -> DataFrame:
@@ -79,7 +102,8 @@ def mix_sources(
     rows = docs.select(
         F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+        # With the text, as many rows may share an id or have none.
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
         F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(1)), F.lit(1)).cast("long").alias("n_tokens"),
     )
     measured = store(rows.select("source", "draw", "n_tokens"), f"{folder}/measured")
@@ -95,12 +119,13 @@ def mix_sources(
 
     block = F.expr("pmod(draw, blocks)").alias("block")
     sized = measured.join(budgets, "source").groupBy("source", block, "tokens", "budget").agg(F.sum("n_tokens").alias("size"))
-    in_pass = Window.partitionBy("source", "epoch").orderBy(F.xxhash64("block", "epoch", F.lit(seed)), "block")
-    passes = (
+    shuffled = (
         sized.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("greatest(budget - 1, 0) div tokens"))))
-        .withColumn("place", F.row_number().over(in_pass))
-        .withColumn("before", F.sum("size").over(in_pass.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-        .withColumn("left", F.col("budget") - F.col("epoch") * F.col("tokens") - F.col("before"))
+        .withColumn("order", F.xxhash64("block", "epoch", F.lit(seed)))
+    )
+    passes = _with_running_totals(shuffled.join(budgets.select("source", "blocks"), "source"))
+    passes = (
+        passes.withColumn("left", F.col("budget") - F.col("epoch") * F.col("tokens") - F.col("before"))
         .where("left > 0")
         .select("source", "block", "epoch", "place", "size", "left")
     )
