@@ -14,6 +14,9 @@ WORD_PATTERN = r"[\p{L}\p{N}_']+"
 # fields off the matcher's stack.
 CSV_FIELD_PATTERN = r'(?:^|(?<=,) *)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
+# The same with spaces allowed on both sides of a quoted field.
+CSV_VALUE_PATTERN = r'(?:^|(?<=,)) *+("[^"]*+(?:""[^"]*+)*+"(?= *+(?:,|\z))|[^,]*+)'
+
 # A finite decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -27,16 +30,22 @@ def words(text) -> Column:
     return F.coalesce(F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), 0), F.array().cast("array<string>"))
 
 
+def _unquoted(field: Column) -> Column:
+    return F.when(
+        field.startswith('"') & (F.length(field) >= 2) & field.endswith('"'),
+        F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
+
+
 def csv_fields(line) -> Column:
     """Fields of one CSV line: quotes honoured and removed, spaces after commas skipped."""
-    raw = F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & (F.length(f) >= 2) & f.endswith('"'),
-            F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+    return F.transform(F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1), _unquoted)
+
+
+def csv_values(line) -> Column:
+    """Fields of one CSV line: quotes honoured and removed, no spaces around any field."""
+    raw = F.regexp_extract_all(_col(line), F.lit(CSV_VALUE_PATTERN), 1)
+    return F.transform(raw, lambda f: F.trim(_unquoted(F.trim(f))))
 
 
 def decimal_or_null(text) -> Column:

@@ -7,6 +7,7 @@ per call) and keeps Spark in charge of partitioning:
 * :func:`map_values`   - a one-to-one function of columns (pandas UDF).
 * :func:`flat_map`     - zero or more output rows per input row.
 * :func:`map_with_setup` - per-task setup (a connection, a model) then batches.
+* :func:`map_batches`  - batches of a bounded number of rows.
 * :func:`bundles`      - one output row per bounded bundle of input rows.
 * :func:`per_key`      - user code on all rows of a key (grouped map).
 * :func:`compose`      - several steps packaged as one reusable step.
@@ -68,6 +69,17 @@ def map_with_setup(
     return df.mapInPandas(run, schema)
 
 
+def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, max_rows: int) -> DataFrame:
+    """Call ``fn`` on batches of at most ``max_rows`` rows; every row is in exactly one batch."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), max_rows):
+                yield fn(batch.iloc[start : start + max_rows])
+
+    return df.mapInPandas(run, schema)
+
+
 def bundles(df: DataFrame, max_rows: int = 10_000, out: str = "rows") -> DataFrame:
     """One row per bundle of at most ``max_rows`` input rows: slice, bundle index, size and the rows.
 
