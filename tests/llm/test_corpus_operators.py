@@ -125,6 +125,16 @@ def test_surrogates_are_consistent_distinct_and_formatted(documents):
     assert len(addresses) == 597 and not any(t.startswith("from 10.0.") for t in addresses)
 
 
+def test_only_valid_card_numbers_are_replaced(documents):
+    # Made-up numbers: a card's, one with a wrong check digit, one that no card starts with.
+    docs = documents((1, "paid by 4111 1111 1111 1111"), (2, "order 4111 1111 1111 1112"), (3, "part 9111111111111110"))
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, b"key").collect()}
+    assert surrogates._luhn_sum("9111111111111110") == 0
+    assert found[1].replaced == ["card"] and found[1].text != "paid by 4111 1111 1111 1111"
+    assert surrogates.is_card_number(found[1].text.removeprefix("paid by "))
+    assert [found[2].text, found[3].text] == ["order 4111 1111 1111 1112", "part 9111111111111110"]
+
+
 def test_contested_surrogates_are_drawn_again(documents):
     docs = documents(*((i, f"Herr {a}{b}") for i, (a, b) in enumerate((a, b) for a in "BCDFG" for b in "aeiou")))
     found = [r.text for r in surrogates.replace_personal_data(docs, b"key").collect()]

@@ -52,12 +52,19 @@ LETTERS = {
 }
 
 
+def is_card_number(mention: str) -> bool:
+    """Whether digits are a payment card's: its first digit names such an industry, its last one checks the others."""
+    digits = "".join(c for c in mention if c.isdigit())
+    return digits[0] in "23456" and _luhn_sum(digits) == 0
+
+
 def mentions(text: str | None) -> Iterator[tuple[str, int, int]]:
     """The entities in a text as (kind, start, end)."""
     if text and _HINT.search(text):
         for found in _ENTITY.finditer(text):
             kind = next(k for k in ENTITIES if found[k] is not None)
-            yield kind, found.start(), found.end()
+            if kind != "card" or is_card_number(found[0]):
+                yield kind, found.start(), found.end()
 
 
 def plain_form(kind: str, mention: str) -> str:
@@ -110,8 +117,9 @@ def surrogate(key: bytes, kind: str, plain: str, attempt: int) -> str:
         script = unicodedata.name(drawn[last], "").split(" ")[0]
         if script in LETTERS:
             drawn[last] = LETTERS[script][0][0] if kind == "woman" else LETTERS[script][1][numbers[last] % len(LETTERS[script][1])]
-    if kind == "card" and _luhn_sum(plain) == 0:
-        drawn[-1] = "0"
+    if kind == "card":
+        # Still a card number: of the same industry, with the right check digit.
+        drawn[0], drawn[-1] = plain[0], "0"
         drawn[-1] = str(-_luhn_sum("".join(drawn)) % 10)
     return "".join(drawn)
 
@@ -168,9 +176,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``docs`` (``doc_id``, ``text``) by surrogates under ``key``.
 
     Finds mail and IP addresses, phone, card and social security numbers, long
-    hexadecimal secrets, and names after a title.  Returns ``doc_id``, ``text``
-    and ``replaced`` (kinds in order of mention).  Null stays null; texts
-    without personal data are unchanged; repeated rows are treated alike.
+    hexadecimal secrets, and names after a title; other long numbers stay.
+    Returns ``doc_id``, ``text`` and ``replaced`` (kinds in order of mention).
+    Null stays null; texts without personal data are unchanged; repeated rows
+    are treated alike.
     """
     folder = run_folder(docs.sparkSession, "surrogates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("key", F.xxhash64("text"))
