@@ -24,8 +24,8 @@ def identify(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group whose texts share four fifths of their shingles or more."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tidepool.llm import decontaminate, language_id, license_scan, mixing, near_duplicates, quality, surrogates
 
 # Made-up texts: plain words, odd spacing, one very long text, nothing at all.
@@ -62,6 +63,15 @@ def test_near_duplicates_of_odd_rows(documents):
     assert found == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 9, 11: 11, None: None, 12: 12}
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark, documents):
+    words = [f"word{i}" for i in range(104)]
+    near = [w if i not in (30, 60) else "changed" for i, w in enumerate(words)]
+    left, right = shingles(" ".join(words)), shingles(" ".join(near))
+    assert 0.81 < len(left & right) / len(left | right) < 0.83
+    docs = documents((1, " ".join(words)), (2, " ".join(near)), (3, prose(100)))
+    assert sorted(r.doc_id for r in corpus_pipeline.deduplicate(spark, docs, "").collect()) == [1, 3]
+
+
 def test_decontamination_finds_windows_short_items_and_places(spark, documents):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     docs = documents(
