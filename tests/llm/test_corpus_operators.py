@@ -151,6 +151,39 @@ def test_contested_surrogates_are_drawn_again(documents):
     assert len(set(found)) == 25
 
 
+def test_people_keep_one_surrogate_for_each_part_of_their_name(documents):
+    # Made-up people.
+    docs = documents(
+        (1, "Frau Anna Schmidt came. Anna Schmidt said that SCHMIDT is a name; Anna left."), (2, "Mr John Smith met Mr Smith"), (3, "Anna Schmidt"),
+    )
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, b"key").collect()}
+    first, last, again, upper = re.match(r"Frau (\w+) (\w+) came. (\w+ \w+) said that (\w+) is a name; Anna left.$", found[1].text).groups()
+    assert again == f"{first} {last}" and upper == last.upper() and "Schmidt" not in found[1].text
+    assert found[1].replaced == ["woman"] * 3
+    first, last, again = re.match(r"Mr (\w+) (\w+) met Mr (\w+)$", found[2].text).groups()
+    assert last == again != "Smith" and found[3].text == "Anna Schmidt"
+
+
+def test_written_forms_of_phones_addresses_and_accounts(documents):
+    # Made-up numbers and addresses.
+    forms = {
+        "phone": ["+14155552671", "+1 415 555 2671", "(415)555-2671", "(415) 555-2671", "06 12 34 56 78", "+33 6 12 34 56 78", "+44 20 7946 0958", "415-555-2671"],
+        "ipv6": ["2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1"],
+        "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
+    }
+    rows = [(kind, form) for kind, written in forms.items() for form in written]
+    plain = ["at 12:30:45", "std::vector", "GB82 WEST 1234 5698 7654 33", "2024-01-02", "1234567"]
+    texts = [f"See {form}, please." for _, form in rows] + plain
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(documents(*enumerate(texts)), b"key").collect()}
+    for i, (kind, form) in enumerate(rows):
+        assert found[i].replaced == [kind] and form not in found[i].text and re.match(r"See .+, please\.$", found[i].text), form
+    digits = [re.sub(r"\D", "", found[i].text) for i in (0, 1)]
+    assert digits[0] == digits[1]
+    account = found[len(rows) - 2].text[4:-9]
+    assert account.startswith("DE") and surrogates._iban_remainder(account.replace(" ", "")) == 1
+    assert [found[len(rows) + i].text for i in range(len(plain))] == plain
+
+
 def test_mix_keeps_even_sources_whole_and_budgets_uneven_ones(documents):
     even = mixing.mix_sources(documents(*((i, prose(20)) for i in range(200)))).select("doc.doc_id").collect()
     assert sorted(r.doc_id for r in even) == list(range(200))

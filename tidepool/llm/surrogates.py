@@ -2,8 +2,10 @@
 
 A surrogate follows from the secret key and the entity's plain form (letters
 and digits without case or punctuation), so every mention of an entity gets the
-same one, written the way that mention is written.  Names keep their script and
-the gender that their title states.  Surrogates are checked over the whole
+same one, written the way that mention is written.  Names are found after a title;
+the full name and the surname are then replaced wherever else the document has
+them.  First names and surnames have surrogates of their own, which keep the
+script, and in first names the gender that the title states.  Surrogates are checked over the whole
 corpus: where two entities would get the same one, or one would get another
 entity's real value, a new one is drawn until all are distinct.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import secrets
 import unicodedata
 from collections.abc import Iterator
@@ -34,9 +37,15 @@ ENTITIES = {
     "email": r"[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
+    "ipv6": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?=[0-9A-Fa-f:]*::)[0-9A-Fa-f:]{3,39}(?<!\w:))(?![\w:])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![\w-])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
+    "phone": r"(?<![\w+])(?:"
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"  # 415-555-2671, (415)555-2671
+    r"|\+\d{8,15}|\+\d{1,3}(?:[ .-]?\(0\))?(?:[ .-]?\d{1,4}){2,5}[ .-]?\d{2,8}"  # +14155552671, +33 6 12 34 56 78
+    r"|0\d(?P<dot>[ .-]?)\d\d(?:(?P=dot)\d\d){3}"  # 06 12 34 56 78
+    r")(?!\w)",
     "woman": rf"(?<=\b(?:{FEMININE})\.? ){NAME}",
     "man": rf"(?<=\b(?:{MASCULINE})\.? ){NAME}",
 }
@@ -44,6 +53,11 @@ _ENTITY = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in E
 #: What every entity holds or follows; most texts have none of it.
 _HINT = regex.compile(rf"[\d@]|\b(?:{FEMININE}|{MASCULINE})\b")
 
+_CAPITALIZED = regex.compile(r"\b\p{Lu}\p{L}+\b")
+#: Calling codes of one and two digits; all others have three.
+_CALLING_CODE = regex.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
+WORDED = ("email", "woman", "man", "surname")
+
 #: Vowels and consonants by script; a letter is replaced by one of its own kind.
 LETTERS = {
     "LATIN": ("aeiou", "bcdfghjklmnprstvwz"),
@@ -58,23 +72,92 @@ def is_card_number(mention: str) -> bool:
     return digits[0] in "23456" and _luhn_sum(digits) == 0
 
 
+def _iban_remainder(characters: str) -> int:
+    """An account number is valid where this is 1."""
+    return int("".join(str(int(c, 36)) for c in characters[4:] + characters[:4])) % 97
+
+
+def _iban_length(mention: str) -> int:
+    """Length of the valid account number that ``mention`` begins with, else 0; a word in capitals may follow it."""
+    for end in range(len(mention), 14, -1):
+        plain = mention[:end].replace(" ", "")
+        if not mention[end : end + 1].isalnum() and len(plain) >= 15 and _iban_remainder(plain) == 1:
+            return len(mention[:end].rstrip())
+    return 0
+
+
+def _is_ipv6(mention: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(mention))
+    except ValueError:
+        return False
+
+
+def _stated(text: str) -> Iterator[tuple[str, int, int]]:
+    """Entities that show by their form or their title."""
+    at = 0
+    while found := _ENTITY.search(text, at):
+        kind, start, at = next(k for k in ENTITIES if found[k] is not None), found.start(), found.end()
+        if kind == "iban":
+            length = _iban_length(found[0])
+            # What only begins like an account number may hold a card or phone number.
+            at = start + (length or 4)
+            if not length:
+                continue
+        if (kind != "card" or is_card_number(found[0])) and (kind != "ipv6" or _is_ipv6(found[0])):
+            yield kind, start, at
+
+
+def _named_again(text: str, people: dict[str, str], start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """Full names and surnames of ``people`` (lower-case name to kind) in a stretch of text."""
+    before = None
+    for word in _CAPITALIZED.finditer(text, start, end):
+        if before and text[before.end() : word.start()] == " " and (kind := people.get(f"{before[0]} {word[0]}".lower())):
+            yield kind, before.start(), word.end()
+        elif kind := people.get(word[0].lower()):
+            yield kind, word.start(), word.end()
+        before = word
+
+
 def mentions(text: str | None) -> Iterator[tuple[str, int, int]]:
-    """The entities in a text as (kind, start, end)."""
-    if text and _HINT.search(text):
-        for found in _ENTITY.finditer(text):
-            kind = next(k for k in ENTITIES if found[k] is not None)
-            if kind != "card" or is_card_number(found[0]):
-                yield kind, found.start(), found.end()
+    """The entities in a text as (kind, start, end), in order."""
+    if not text or not _HINT.search(text):
+        return
+    stated = list(_stated(text))
+    people: dict[str, str] = {}
+    for kind, start, end in stated:
+        if kind in ("woman", "man"):
+            name = text[start:end].lower()
+            people.setdefault(name, kind)
+            people.setdefault(name.split(" ")[-1], kind)
+    at = 0
+    for kind, start, end in stated:
+        if people:
+            yield from _named_again(text, people, at, start)
+        yield kind, start, end
+        at = end
+    if people:
+        yield from _named_again(text, people, at, len(text))
+
+
+def entities(kind: str, mention: str) -> list[tuple[str, str]]:
+    """What a mention is replaced by parts of, as (kind, part): a name has a first name and a surname, or a surname only."""
+    if kind not in ("woman", "man"):
+        return [(kind, mention)]
+    *first, last = mention.split(" ")
+    return [*((kind, name) for name in first), ("surname", last)]
 
 
 def plain_form(kind: str, mention: str) -> str:
     """What all mentions of one entity have in common."""
-    if kind in ("email", "ip", "woman", "man"):
+    if kind == "ipv6":
+        return str(ipaddress.IPv6Address(mention))
+    if kind in WORDED or kind == "ip":
         return unicodedata.normalize("NFC", mention).lower()
     characters = "".join(c for c in mention if c.isalnum()).lower()
     if kind == "phone" and mention.startswith("+"):
-        country = regex.match(r"\+\d+", mention)[0] if regex.match(r"\+\d{1,3}\D", mention) else "+"
-        return f"{country} {characters[len(country) - 1 :]}"
+        code = len(_CALLING_CODE.match(f"+{characters}")[0]) - 1
+        return f"+{characters[:code]} {characters[code:]}"
     return characters
 
 
@@ -102,6 +185,9 @@ def surrogate(key: bytes, kind: str, plain: str, attempt: int) -> str:
     )
     if kind == "ip":
         return ".".join(str(1 + n % 254) for n in numbers[:4])
+    if kind == "ipv6":
+        # An address of the range for global use.
+        return str(ipaddress.IPv6Address(1 << 125 | int.from_bytes(numbers[:16]) >> 3))
     kept_from = plain.rindex(".") if kind == "email" else len(plain)
     kept_to = plain.index(" ") if plain.startswith("+") else 0
     drawn = [
@@ -117,6 +203,10 @@ def surrogate(key: bytes, kind: str, plain: str, attempt: int) -> str:
         script = unicodedata.name(drawn[last], "").split(" ")[0]
         if script in LETTERS:
             drawn[last] = LETTERS[script][0][0] if kind == "woman" else LETTERS[script][1][numbers[last] % len(LETTERS[script][1])]
+    if kind == "iban":
+        # Of the same country, with the right check digits.
+        drawn[:4] = [*plain[:2], "0", "0"]
+        drawn[2:4] = f"{98 - _iban_remainder(''.join(drawn)):02}"
     if kind == "card":
         # Still a card number: of the same industry, with the right check digit.
         drawn[0], drawn[-1] = plain[0], "0"
@@ -125,18 +215,25 @@ def surrogate(key: bytes, kind: str, plain: str, attempt: int) -> str:
 
 
 def written_like(mention: str, replacement: str) -> str:
-    """Write a plain replacement with the case and punctuation of ``mention``."""
-    letters = iter([c for c in replacement if c.isalnum()])
-    new = (next(letters, "") if c.isalnum() else c for c in mention)
-    return "".join(n.upper() if c.isupper() else n for c, n in zip(mention, new, strict=True))
+    """Write a plain replacement with the case and punctuation of ``mention``; letters that it has more follow the first."""
+    letters = [c for c in replacement if c.isalnum()]
+    more = len(letters) - sum(c.isalnum() for c in mention)
+    inserted, letters[1 : 1 + more] = "".join(letters[1 : 1 + more]), []
+    rest = iter(letters)
+    new = [next(rest, "") if c.isalnum() else c for c in mention]
+    new = [n.upper() if c.isupper() else n for c, n in zip(mention, new, strict=True)]
+    if inserted:
+        new[next(i for i, c in enumerate(mention) if c.isalnum())] += inserted.upper() if mention.isupper() else inserted
+    return "".join(new)
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = {
-            (key, kind, plain_form(kind, text[start:end]))
+            (key, part, plain_form(part, words))
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True)
             for kind, start, end in mentions(text)
+            for part, words in entities(kind, text[start:end])
         }
         columns = list(zip(*sorted(rows), strict=True)) or [[], [], []]
         yield pa.RecordBatch.from_arrays(
@@ -175,8 +272,9 @@ def _settle(entities: DataFrame, key: bytes, folder: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``docs`` (``doc_id``, ``text``) by surrogates under ``key``.
 
-    Finds mail and IP addresses, phone, card and social security numbers, long
-    hexadecimal secrets, and names after a title; other long numbers stay.
+    Finds mail and IP addresses, phone, card, bank account and social security
+    numbers, long hexadecimal secrets, and names that a title introduces; other
+    long numbers stay.
     Returns ``doc_id``, ``text`` and ``replaced`` (kinds in order of mention).
     Null stays null; texts without personal data are unchanged; repeated rows
     are treated alike.
@@ -195,9 +293,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
                 attempts = {(r["kind"], r["plain"]): r["attempt"] for r in redrawn or ()}
                 parts, at, seen = [], 0, []
                 for kind, start, end in mentions(text):
-                    plain = plain_form(kind, text[start:end])
-                    new = surrogate(key, kind, plain, attempts.get((kind, plain), 0))
-                    parts += [text[at:start], new if kind == "ip" else written_like(text[start:end], new)]
+                    new = []
+                    for part, words in entities(kind, text[start:end]):
+                        plain = plain_form(part, words)
+                        drawn = surrogate(key, part, plain, attempts.get((part, plain), 0))
+                        new.append(drawn if part in ("ip", "ipv6") else written_like(words, drawn))
+                    parts += [text[at:start], " ".join(new)]
                     at = end
                     seen.append(kind)
                 texts.append("".join([*parts, text[at:]]) if parts else text)
