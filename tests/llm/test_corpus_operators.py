@@ -184,6 +184,14 @@ def test_written_forms_of_phones_addresses_and_accounts(documents):
     assert [found[len(rows) + i].text for i in range(len(plain))] == plain
 
 
+def test_short_names_never_run_out_of_surrogates(documents):
+    names = [a + b for a in "BCDFGHJKLM" for b in "aiu"]
+    docs = documents(*((i, f"Ms {name} Berg") for i, name in enumerate(names)), *((100 + i, f"Ms {name}") for i, name in enumerate(names)))
+    found = [r.text for r in surrogates.replace_personal_data(docs, b"key").collect()]
+    assert len(set(found)) == 60
+    assert all(re.match(r"Ms [A-Z][a-z]*a \w+$", t) for t in found if t.count(" ") == 2)
+
+
 def test_mix_keeps_even_sources_whole_and_budgets_uneven_ones(documents):
     even = mixing.mix_sources(documents(*((i, prose(20)) for i in range(200)))).select("doc.doc_id").collect()
     assert sorted(r.doc_id for r in even) == list(range(200))

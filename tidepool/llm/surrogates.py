@@ -56,7 +56,9 @@ _HINT = regex.compile(rf"[\d@]|\b(?:{FEMININE}|{MASCULINE})\b")
 _CAPITALIZED = regex.compile(r"\b\p{Lu}\p{L}+\b")
 #: Calling codes of one and two digits; all others have three.
 _CALLING_CODE = regex.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
-WORDED = ("email", "woman", "man", "surname")
+#: Draws of one length before surrogates of names and addresses grow by a letter.
+DRAWS_PER_LENGTH = 4
+GROWING = ("email", "woman", "man", "surname")
 
 #: Vowels and consonants by script; a letter is replaced by one of its own kind.
 LETTERS = {
@@ -152,7 +154,7 @@ def plain_form(kind: str, mention: str) -> str:
     """What all mentions of one entity have in common."""
     if kind == "ipv6":
         return str(ipaddress.IPv6Address(mention))
-    if kind in WORDED or kind == "ip":
+    if kind in GROWING or kind == "ip":
         return unicodedata.normalize("NFC", mention).lower()
     characters = "".join(c for c in mention if c.isalnum()).lower()
     if kind == "phone" and mention.startswith("+"):
@@ -178,10 +180,24 @@ def _letter(letter: str, number: int) -> str:
     return block[number % len(block)] if block else base
 
 
+def _inserted(beside: str, numbers: bytes) -> str:
+    """More letters for a surrogate that has to grow, of the script of the letter beside them."""
+    script = unicodedata.name(unicodedata.normalize("NFD", beside)[0], "").split(" ")[0]
+    if script not in LETTERS and beside.isalpha():
+        return "".join(_letter(beside, n) for n in numbers)
+    kinds = LETTERS.get(script, LETTERS["LATIN"])
+    return "".join(kinds[i % 2][n % len(kinds[i % 2])] for i, n in enumerate(numbers))
+
+
 def surrogate(key: bytes, kind: str, plain: str, attempt: int) -> str:
-    """The replacement of an entity's plain form; each attempt gives another one."""
+    """The replacement of an entity's plain form; each attempt gives another one.
+
+    Short names and mail addresses have few others of their length, so after
+    some attempts theirs get longer, and distinct ones never run out.
+    """
+    more = attempt // DRAWS_PER_LENGTH if kind in GROWING else 0
     numbers = b"".join(
-        hmac.new(key, f"{kind}|{plain}|{attempt}|{i}".encode(), hashlib.sha256).digest() for i in range(len(plain) // 32 + 1)
+        hmac.new(key, f"{kind}|{plain}|{attempt}|{i}".encode(), hashlib.sha256).digest() for i in range((len(plain) + more) // 32 + 1)
     )
     if kind == "ip":
         return ".".join(str(1 + n % 254) for n in numbers[:4])
@@ -207,6 +223,9 @@ def surrogate(key: bytes, kind: str, plain: str, attempt: int) -> str:
         # Of the same country, with the right check digits.
         drawn[:4] = [*plain[:2], "0", "0"]
         drawn[2:4] = f"{98 - _iban_remainder(''.join(drawn)):02}"
+    if more:
+        first = next(i for i, c in enumerate(plain) if c.isalnum())
+        drawn[first] += _inserted(plain[first], numbers[len(plain) : len(plain) + more])
     if kind == "card":
         # Still a card number: of the same industry, with the right check digit.
         drawn[0], drawn[-1] = plain[0], "0"
