@@ -109,6 +109,22 @@ def test_languages_and_rejection(spark):
     assert [found[i].rejected for i in range(1, 6)] == [False, False, True, True, True]
 
 
+def test_texts_of_a_left_out_language_are_rejected(spark):
+    # Made-up sentences from common words of each language.
+    words = {
+        "en": "the of and to in that was for with his they this have from one had word but what some we can out other were all there when your how".split(),
+        "de": "der die und das nicht von sie ist des sich mit dem dass er es ein ich auf eine auch als an nach wie für man aber aus durch wenn".split(),
+        "fi": "ja on ei että hän oli se mutta ovat kuin niin myös joka sitten vain tämä kaikki minä hänen olla mitä nyt kun sen siitä jos vielä".split(),
+    }
+    draw = random.Random(3)
+    text = lambda lang, n: " ".join(draw.choice(words[lang]) for _ in range(n))
+    known = [(text(lang, draw.choice([4, 20, 90])), lang) for lang in ("en", "de") for _ in range(150)]
+    model = language_id.fit_languages(spark.createDataFrame(known, "text string, lang string"))
+    asked = [(i, text("fi", 80)) for i in range(40)] + [(100 + i, text(("en", "de")[i % 2], (4, 80)[i // 20])) for i in range(40)]
+    found = language_id.predict_languages(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()
+    assert [r.doc_id for r in found if r.rejected] == list(range(40))
+
+
 def test_licence_rules_take_the_longest_sequence_first(documents):
     bsd = [license_scan.SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")]
     docs = documents(

@@ -3,8 +3,10 @@
 A text is a unit vector of hashed one- to three-letter sequences, weighted by
 log counts and inverse document frequency.  Each language has several
 centroids, clustered from a bounded sample of its labelled texts.  The
-language of the nearest centroid by cosine wins; a text too far from all
-centroids is rejected.
+language of the nearest centroid by cosine wins.  Texts of no known language
+also share some letters with the nearest one, and the more the longer they are,
+so a text is rejected where its cosine is below what the language's own labelled
+texts of that length reach.
 """
 
 from __future__ import annotations
@@ -18,14 +20,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.llm.words import text_chunks
 
 DIMENSIONS = 1 << 12
 CENTROIDS, SAMPLE_PER_LANGUAGE, ROUNDS = 4, 1000, 8
-#: Distance (1 - cosine) to the nearest centroid beyond which a text is rejected.
-#: One word of a known language lies nearer; unrelated letters lie at about 0.95.
-MAX_DISTANCE = 0.92
+#: A text is rejected below this share of the median cosine of labelled texts, unless
+#: more than this share of them lies there too.
+LEAST_OF_MEDIAN, MOST_BELOW = 0.55, 0.01
+#: Lengths, in characters, of the pieces of labelled texts that show how cosines grow with length.
+PIECES = [4 << i for i in range(9)]
+LENGTH_CLASSES = 40
 UNDETERMINED = "und"
 
 _TEXT_EDGE = 1
@@ -69,12 +75,18 @@ def _unit_vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _length_classes(counts: np.ndarray) -> np.ndarray:
+    """Texts of one class have about as many n-grams, up to a factor of two."""
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int)
+
+
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, and the n-gram weights."""
+    """Centroids with their languages and least cosines by length class, and the n-gram weights."""
 
     languages: np.ndarray
     centroids: np.ndarray
+    least: np.ndarray
     weights: np.ndarray
 
 
@@ -89,20 +101,40 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     )
 
 
+def _least_cosines(texts: list[str], centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The cosine that a text of the language has to reach, by length class; learned from whole texts and pieces."""
+    classes, cosines = [], []
+    for size in [*PIECES, None]:
+        # Pieces come from the start, the inside and the end of texts.
+        pieces = texts if size is None else [t[(at := (len(t) - size) * (i % 4) // 3) : at + size] for i, t in enumerate(texts) if len(t) > size]
+        for _, _, data, offsets in text_chunks(pa.array(pieces, pa.string())):
+            counts = ngram_counts(data, offsets)
+            some = counts.any(axis=1)
+            classes.append(_length_classes(counts)[some])
+            cosines.append((_unit_vectors(counts, weights) @ centroids.T).max(axis=1)[some])
+    length, cosine = np.concatenate(classes), np.concatenate(cosines)
+    least = np.zeros(LENGTH_CLASSES)
+    for i in range(1, LENGTH_CLASSES):
+        own = cosine[length == i]
+        least[i] = min(LEAST_OF_MEDIAN * np.median(own), np.quantile(own, MOST_BELOW)) if len(own) else least[i - 1]
+    return least
+
+
 def _cluster(weights: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(sample: pd.DataFrame) -> pd.DataFrame:
         texts = pa.array(sample["text"], pa.string())
         vectors = np.concatenate([_unit_vectors(ngram_counts(data, offsets), weights) for _, _, data, offsets in text_chunks(texts)])
         vectors = vectors[vectors.any(axis=1)]
         if not len(vectors):
-            return pd.DataFrame({"lang": [], "centroid": []})
+            return pd.DataFrame({"lang": [], "centroid": [], "least": []})
         outwards = np.argsort(-(vectors @ vectors.mean(axis=0)), kind="stable")
         centroids = vectors[outwards[np.arange(min(CENTROIDS, len(vectors))) * len(vectors) // CENTROIDS]]
         for _ in range(ROUNDS):
             nearest = (vectors @ centroids.T).argmax(axis=1)
             centroids = np.stack([vectors[nearest == i].mean(axis=0) for i in np.unique(nearest)])
             centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-        return pd.DataFrame({"lang": sample["lang"].iloc[0], "centroid": list(centroids)})
+        least = _least_cosines(sample["text"].tolist(), centroids, weights)
+        return pd.DataFrame({"lang": sample["lang"].iloc[0], "centroid": list(centroids), "least": [least] * len(centroids)})
 
     return run
 
@@ -122,46 +154,55 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     weights = np.log((1 + found.get(-1, 0)) / (1 + frequencies)).astype(np.float32) + np.float32(1)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     sample = labelled.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_per_language)
-    rows = sample.groupBy("lang").applyInPandas(_cluster(weights), "lang string, centroid array<float>").collect()
+    rows = sample.groupBy("lang").applyInPandas(_cluster(weights), "lang string, centroid array<float>, least array<double>").collect()
     rows.sort(key=lambda row: row["lang"])
     return LanguageModel(
         np.array([row["lang"] for row in rows], object),
         np.array([row["centroid"] for row in rows], np.float32).reshape(-1, DIMENSIONS),
+        np.array([row["least"] for row in rows], float).reshape(-1, LENGTH_CLASSES),
         weights,
     )
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` to ``doc_id`` of each row.
-
-    A null text, one without letters, and any text under a model without
-    languages get ``und``, score 0 and are rejected.  A text with letters
-    always gets a learned language, also when it is rejected as too far off.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _predict(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the prediction for ``text`` to ``row``, a column of any type that is handed through."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             for row, stop, data, offsets in text_chunks(batch.column("text")):
-                vectors = _unit_vectors(ngram_counts(data, offsets), model.weights)
+                counts = ngram_counts(data, offsets)
+                vectors = _unit_vectors(counts, model.weights)
                 known = vectors.any(axis=1) & bool(len(model.languages))
                 similar = vectors @ model.centroids.T if len(model.languages) else np.zeros((len(vectors), 1))
+                least = model.least if len(model.languages) else np.zeros((1, LENGTH_CLASSES))
                 nearest = similar.argmax(axis=1)
                 score = np.clip(similar[np.arange(len(vectors)), nearest], 0, 1).astype(float)
                 languages = np.append(model.languages, UNDETERMINED)[np.where(known, nearest, len(model.languages))]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(row, stop - row),
+                        batch.column("row").slice(row, stop - row),
                         pa.array(languages, pa.string()),
                         pa.array(np.where(known, score, 0.0)),
-                        pa.array(~known | (score < 1 - MAX_DISTANCE)),
+                        pa.array(~known | (score < least[nearest, _length_classes(counts)])),
                     ],
-                    names=["doc_id", "lang_pred", "score", "rejected"],
+                    names=["row", "lang_pred", "score", "rejected"],
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
+    predicted = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    return rows.select("row", "text").mapInArrow(run, predicted)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` to ``doc_id`` of each row.
+
+    A null text, one without letters, and any text under a model without
+    languages get ``und``, score 0 and are rejected.  A text with letters
+    always gets a learned language, also when it is rejected as too far off.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("row"), F.col("text").cast("string").alias("text"))
+    return _predict(texts, model).withColumnRenamed("row", "doc_id")
 
 
 def is_held_out(doc_id: str = "doc_id"):
