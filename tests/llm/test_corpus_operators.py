@@ -125,6 +125,24 @@ def test_texts_of_a_left_out_language_are_rejected(spark):
     assert [r.doc_id for r in found if r.rejected] == list(range(40))
 
 
+def test_rows_are_removed_by_what_they_hold_not_by_id(spark, documents, monkeypatch):
+    quote, clean = prose(40), [prose(40) for _ in range(3)]
+    docs = documents((None, quote), (None, clean[0]), (7, quote), (7, clean[1]), (8, clean[2]))
+    benchmark = spark.createDataFrame([(1, quote), (2, prose(40))], "item_id long, text string")
+    for block_bytes in (decontaminate.BLOCK_BYTES, 200):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+        kept = decontaminate.drop_contaminated(docs, benchmark)
+        assert kept.schema.names == docs.schema.names and sorted(r.text for r in kept.collect()) == sorted(clean)
+        report = decontaminate.contamination_report(docs, benchmark).collect()
+        assert sorted((str(r.doc_id), r.contaminated) for r in report) == [
+            ("7", False), ("7", True), ("8", False), ("None", False), ("None", True)
+        ]
+    assert sorted(r.text for r in near_duplicates.drop_near_duplicates(docs).collect()) == sorted([quote, *clean])
+    mixed = documents((None, "12 !!"), (7, "345"), (7, clean[1]), *((i, prose(40)) for i in range(10, 40)))
+    texts = [r.text for r in language_id.keep_identified(mixed).collect()]
+    assert clean[1] in texts and len(texts) == 31
+
+
 def test_licence_rules_take_the_longest_sequence_first(documents):
     bsd = [license_scan.SENTENCES[s][0] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")]
     docs = documents(

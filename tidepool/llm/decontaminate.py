@@ -18,8 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
+from tidepool.llm.tables import store
 from tidepool.llm.words import ALPHANUMERIC, hash_words, text_chunks
+from tidepool.session import run_folder
 
 WINDOW_WORDS = 10
 #: Text in one suffix array, and benchmark text in one broadcast.
@@ -156,13 +159,42 @@ def _match_block(block, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 )
                 ends = np.searchsorted(document[by_document], np.arange(stop - row + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, stop - row), pa.array(np.diff(first)), pa.ListArray.from_arrays(ends.astype(np.int32), rows)],
-                    names=["doc_id", "n_words", "matches"],
+                    [batch.column("row").slice(row, stop - row), pa.array(np.diff(first)), pa.ListArray.from_arrays(ends.astype(np.int32), rows)],
+                    names=["row", "n_words", "matches"],
                 )
 
     return run
 
 
+def _match_rows(docs: DataFrame, columns: list[str], benchmark: DataFrame, window: int) -> DataFrame:
+    """``row`` (a struct of ``columns``), ``n_words`` and ``matches`` of every row of ``docs``."""
+    spark = docs.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()[0]
+    n_blocks = max(1, -(-size // BLOCK_BYTES))
+    text = F.col("text").cast("string").alias("text")
+    if n_blocks == 1:
+        texts = docs.select(F.struct(*columns).alias("row"), text)
+    else:
+        # Ids may repeat or be missing, so what the blocks find is put together by a key of each row's own.
+        keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc"))
+        keyed = store(keyed, f"{run_folder(spark, 'decontamination')}/rows")
+        texts = keyed.select(F.col("key").alias("row"), F.col("doc.text").cast("string").alias("text"))
+    schema = StructType([texts.schema["row"], *DataType.fromDDL(f"n_words long, matches array<{MATCH}>")])
+    found = None
+    for i in range(n_blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == i).collect()
+        block = spark.sparkContext.broadcast(Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows], window))
+        part = texts.mapInArrow(_match_block(block, window), schema)
+        found = part if found is None else found.union(part)
+    if n_blocks == 1:
+        return found
+    found = found.groupBy("row").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return keyed.join(found.withColumnRenamed("row", "key"), "key").select(
+        F.struct(*(F.col("doc")[c].alias(c) for c in columns)).alias("row"), "n_words", "matches"
+    )
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Find every verbatim match of ``window`` words or more with a benchmark item.
 
@@ -170,26 +202,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     ``text``; other columns are ignored.  Words are runs of digits, letters and
     non-ASCII characters with A-Z read as a-z.  An item of fewer words matches
     as a whole.  Returns ``doc_id``, ``n_words`` and ``matches`` (item, first
-    word in document and item, number of words), one row per document with one
-    benchmark block, and one per document and block beyond that.
+    word in document and item, number of words), one row per document.
 
     Null and empty texts have no words and no matches; repeated documents or
     items are each matched; an empty benchmark matches nothing.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()[0]
-    n_blocks = max(1, -(-size // BLOCK_BYTES))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = None
-    for i in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == i).collect()
-        block = spark.sparkContext.broadcast(Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows], window))
-        part = texts.mapInArrow(_match_block(block, window), f"doc_id long, n_words long, matches array<{MATCH}>")
-        found = part if found is None else found.union(part)
-    if n_blocks > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
-    return found
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _match_rows(docs, ["doc_id"], benchmark, window).select("row.doc_id", "n_words", "matches")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -221,8 +240,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove the documents that hold a verbatim match with a benchmark item."""
-    hit = contamination_report(docs, benchmark, window).where("contaminated").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return _match_rows(docs, docs.columns, benchmark, window).where(F.size("matches") == 0).select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

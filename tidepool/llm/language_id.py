@@ -218,8 +218,9 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Remove the documents whose language is undetermined or too far from all known ones."""
-    rejected = identify_languages(docs).where("rejected").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    model = fit_languages(docs.where(~is_held_out()))
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    return _predict(rows, model).where("not rejected").select("row.*")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -291,9 +291,19 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    dropped = near_duplicate_components(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate component.
+
+    Rows without an id come last; of rows with the same id one is kept.
+    """
+    # Ids may repeat or be missing, so rows are compared and removed by a key of their own.
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc"))
+    keyed = store(keyed, f"{run_folder(docs.sparkSession, 'near-duplicates')}/rows")
+    found = near_duplicate_components(keyed.select(F.col("key").alias("doc_id"), "doc.text"), percent)
+    members = found.select(F.col("doc_id").alias("key"), "component_id").join(
+        keyed.select("key", F.col("doc.doc_id").cast("long").alias("doc_id")), "key"
+    )
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "key")).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
