@@ -1,6 +1,7 @@
 import collections
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -153,6 +154,47 @@ def test_licence_rules_take_the_longest_sequence_first(documents):
     assert found == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: ["MIT"], 4: [], 5: ["Apache-2.0", "all rights reserved"], 6: []}
 
 
+GNU = """This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}
+Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."""
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software""",
+    "GPL-3.0-or-later": GNU.format(":", "General", ",", "3"),
+    "GPL-2.0-or-later": GNU.format(";", "General", ";", "2"),
+    "LGPL-2.1-or-later": GNU.format(";", "Lesser General", ";", "2.1"),
+    "AGPL-3.0-or-later": GNU.format(":", "Affero General", ",", "3"),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "MIT": "This project is licensed under the MIT License - see the LICENSE file for details.",
+}
+
+
+def test_standard_licence_headers_however_they_are_wrapped(documents):
+    rows = []
+    for name, header in HEADERS.items():
+        for width in (None, 40, 64):
+            parts = header.split("\n\n")
+            lines = "\n\n".join(parts if width is None else [textwrap.fill(part, width) for part in parts]).split("\n")
+            rows += [(name, "\n".join(mark + line for line in lines)) for mark in ("", " * ", "# ", "// ")]
+            rows.append((name, "/*\n" + "\n".join(f" * {line}" for line in lines) + "\n */\nint main() {}"))
+    found = {r.doc_id: r.licenses for r in license_scan.scan_licenses(documents(*((i, text) for i, (_, text) in enumerate(rows)))).collect()}
+    assert [(rows[i], found[i]) for i in range(len(rows)) if found[i] != [rows[i][0]]] == []
+
+
+def test_declared_licences(documents):
+    docs = documents((1, "// SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note OR MIT)\nint x;"), (2, "/* SPDX-License-Identifier: GPL-2.0 */"))
+    found = {r.doc_id: r.licenses for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {1: ["GPL-2.0-or-later", "MIT"], 2: ["GPL-2.0-only"]}
+
+
 def test_surrogates_are_consistent_distinct_and_formatted(documents):
     # Made-up personal data.
     docs = documents(
