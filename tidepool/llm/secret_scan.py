@@ -89,14 +89,12 @@ class Novelty:
 
     def __call__(self, text: str, start: int, end: int) -> float:
         """Added bytes per character; other mentions of the string do not explain it."""
-        added = 0
-        for first in range(start, end, PIECE):
-            last = min(first + PIECE, end)
-            string = text[first:last]
-            before = text[max(0, first - AROUND) : first].replace(string, "").encode()
-            after = text[last : last + AROUND].replace(string, "").encode()
-            added += len(self.compressor.compress(before + string.encode() + after)) - len(self.compressor.compress(before + after))
-        return added / (end - start)
+        string = text[start:end]
+        before = text[max(0, start - AROUND) : start].replace(string, "").encode()
+        after = text[end : end + AROUND].replace(string, "").encode()
+        without = len(self.compressor.compress(before + after))
+        pieces = (string[i : i + PIECE].encode() for i in range(0, len(string), PIECE))
+        return sum(len(self.compressor.compress(before + piece + after)) - without for piece in pieces) / len(string)
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
