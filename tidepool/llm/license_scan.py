@@ -33,6 +33,9 @@ def _gnu_grant(name: str, version: str, later: bool) -> str:
 
 _APACHE_TERMS = "(?: the license you may not use this (?:[^ |]+ ){1,3}except in compliance with the license)?"
 
+#: Names of people and works stand around these words, so they count within any sentence.
+WAIVER = "waived all copyright and related or neighboring rights to"
+
 #: Sentence identifier: the ways it is worded, in lower-case words; groups are those of regular expressions.
 SENTENCES = {
     "mit-notice": [_notice("mit license")],
@@ -72,8 +75,7 @@ SENTENCES = {
     ],
     "isc-notice": [_notice("isc license")],
     "cc0-notice": [
-        _notice("(?:creative commons )?cc0 1 0(?: universal)?(?: license)?"), "cc0 1 0 universal",
-        "to the extent possible under law (?:[^ |]+ ){1,20}waived all copyright and related or neighboring rights to (?:[^ |]+ ?){1,20}",
+        _notice("(?:creative commons )?cc0 1 0(?: universal)?(?: license)?"), "cc0 1 0 universal", WAIVER,
     ],
     "cc-by-sa-4-notice": [_notice("(?:a )?(?:cc by sa|creative commons attribution sharealike) 4 0(?: international)?(?: license)?")],
     "cc-by-nc-4-notice": [_notice("(?:a )?(?:cc by nc|creative commons attribution noncommercial) 4 0(?: international)?(?: license)?")],
@@ -93,7 +95,7 @@ SENTENCES = {
     "bsd-endorsement": [
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
         "derived from this software without specific prior written permission",
-        "neither the names? of (?:[^ |]+ ){1,12}nor the names of (?:its|their) contributors may be used to endorse or promote products "
+        "neither the names? of [^|]*?nor the names of (?:its|their) contributors may be used to endorse or promote products "
         "derived from this software without specific prior written permission",
     ],
     "all-rights-reserved": ["all rights reserved"],
@@ -149,7 +151,7 @@ def sentence_ids(text: Column) -> Column:
     words = F.regexp_replace(F.regexp_replace(marked, r"[^\p{L}\p{N}|]+", " "), r"[ |]*\|[ |]*", " | ")
     words = F.concat(F.lit("| "), F.trim(words), F.lit(" |"))
     wordings = sorted((w for known in SENTENCES.values() for w in known), key=len, reverse=True)
-    known = rf"(?<=\| )(?:{'|'.join(map(_across_marks, wordings))})(?= \|)"
+    known = rf"(?<=\| )(?:{'|'.join(map(_across_marks, wordings))})(?= \|)|{_across_marks(WAIVER)}"
     named = F.transform(
         F.regexp_extract_all(words, F.lit(known), F.lit(0)),
         lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{'|'.join(map(_across_marks, known))})$"), F.lit(name)) for name, known in SENTENCES.items())),

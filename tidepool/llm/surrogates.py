@@ -34,7 +34,7 @@ MASCULINE = "Mr|Monsieur|Herr|Sr|Don|Господин"
 NAME = r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
 
 ENTITIES = {
-    "email": r"[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "ipv6": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?=[0-9A-Fa-f:]*::)[0-9A-Fa-f:]{3,39}(?<!\w:))(?![\w:])",

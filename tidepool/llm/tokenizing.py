@@ -7,7 +7,10 @@ hash in NumPy; only unseen ones go through the tokenizer.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from tidepool.llm.words import hash_words
@@ -20,11 +23,11 @@ _WIDE_BLANK = np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class WordTokenizer:
-    """Encode many texts at once; holds at most about ``max_words`` remembered words."""
+    """Encode many texts at once; remembers at most about ``max_words`` words and ``max_ids`` ids of them."""
 
-    def __init__(self, definition: str, max_words: int = 2_000_000) -> None:
+    def __init__(self, definition: str, max_words: int = 2_000_000, max_ids: int = 8_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.max_words = max_words
+        self.max_words, self.max_ids = max_words, max_ids
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.n_ids = max(vocabulary.values()) + 1
         self.starts_word = np.zeros(self.n_ids, bool)
@@ -41,17 +44,17 @@ class WordTokenizer:
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: np.ndarray, words: list[str], at_start: np.ndarray) -> None:
-        """Tokenize unseen words, those after a space in one go, and remember their ids."""
-        ids, counts = [], np.zeros(len(words), np.int64)
+    def _learn(self, keys: np.ndarray, words: list[bytes], at_start: np.ndarray) -> None:
+        """Tokenize unseen words, given by rising key, those after a space in one go, and remember their ids."""
+        counts = np.zeros(len(words), np.int64)
         inner, outer = np.flatnonzero(~at_start), np.flatnonzero(at_start)
-        joined = [" " + " ".join([words[i] for i in inner[k : k + 1000]]) for k in range(0, len(inner), 1000)]
-        ids = np.fromiter((i for part in self._plain(joined) for i in part), np.uint32)
+        joined = [b" ".join([b"", *(words[i] for i in inner[k : k + 1000])]).decode() for k in range(0, len(inner), 1000)]
+        ids = np.fromiter(chain.from_iterable(self._plain(joined)), np.uint32)
         begins = np.flatnonzero(self.starts_word[ids])
         counts[inner] = np.diff(begins, append=len(ids))
-        first = self._plain([words[i] for i in outer])
+        first = self._plain([words[i].decode() for i in outer])
         counts[outer] = [len(part) for part in first]
-        ids = np.concatenate([ids, np.array([i for part in first for i in part], np.uint32)])
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(first), np.uint32)])
         if self.filled + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool[: self.filled], np.zeros(self.filled + 2 * len(ids), np.uint32)])
         self.pool[self.filled : self.filled + len(ids)] = ids
@@ -71,18 +74,27 @@ class WordTokenizer:
         leading = first[:-1][np.diff(first) > 0]
         at_start[leading] = starts[leading] == offsets[:-1][np.diff(first) > 0]
         hashes = np.where(at_start, ~hashes, hashes)
-        keys, example, places = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.keys) + len(keys) > self.max_words:
+        places, keys = pd.factorize(hashes)
+        rising = np.argsort(keys)
+        keys, rank = keys[rising], np.empty(len(keys), np.int64)
+        rank[rising] = np.arange(len(keys))
+        places = rank[places]
+        if len(self.keys) + len(keys) > self.max_words or self.filled > self.max_ids:
             self._forget()
         at = np.searchsorted(self.keys, keys)
         unseen = np.ones(len(keys), bool)
         inside = at < len(self.keys)
         unseen[inside] = self.keys[at[inside]] != keys[inside]
         if unseen.any():
+            # Any place where the word stands.
+            example = np.zeros(len(keys), np.int64)
+            example[places] = np.arange(len(places))
+            example = example[unseen]
             raw = data.tobytes()
-            words = [raw[starts[i] : ends[i]].decode() for i in example[unseen]]
-            self._learn(keys[unseen], words, at_start[example[unseen]])
-        at = np.searchsorted(self.keys, keys)[places]
+            words = [raw[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)]
+            self._learn(keys[unseen], words, at_start[example])
+            at = np.searchsorted(self.keys, keys)
+        at = at[places]
         counts, begins = self.counts[at], self.begins[at]
         totals = np.concatenate([[0], np.cumsum(counts)])
         ids = self.pool[np.arange(totals[-1]) + np.repeat(begins - totals[:-1], counts)]
