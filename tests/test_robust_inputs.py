@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import payloads, text
 from tidepool.operators.series import trend_outliers
-from tidepool.plans import events, streams, topics
+from tidepool.plans import events, records, streams, topics
 from tidepool.sources.envelopes import ENVELOPE_SCHEMA
 
 NOON = dt.datetime(2024, 8, 5, 12)
@@ -57,7 +57,7 @@ def test_user_events_are_parsed_once_per_row(spark, tmp_path):
 
 @pytest.mark.parametrize("line, fields", [
     (",x,y", ["", "x", "y"]), ("a,", ["a", ""]), ('a, "b, ""c""",d', ["a", 'b, "c"', "d"]),
-    ('"' + "x," * 10_000 + '",z', ["x," * 10_000, "z"]),
+    ('"' + "x," * 10_000 + '",z', ["x," * 10_000, "z"]), ("  a, b", ["a", "b"]), ('  "x,y",z', ["x,y", "z"]), ("", []), ("   ", [""]),
 ])
 def test_csv_fields(spark, line, fields):
     assert spark.createDataFrame([(line,)], "t string").select(text.csv_fields("t").alias("f")).first().f == fields
@@ -89,3 +89,13 @@ def test_requests_without_rows_get_a_folder_with_a_header(spark, tmp_path):
     for name, rows in (("full", 1), ("none", 0)):
         back = spark.read.option("header", True).csv(f"{tmp_path}/exports/event_id={name}")
         assert back.columns == list(AD_COLUMNS) and back.count() == rows
+
+
+def test_document_paths_of_malformed_payloads_are_null(spark):
+    payloads = ['{"person": {"name": "Ann", "age": 5}} junk', '{"person": {"name": "Bo", "age": 6}}', '[1]', None, '{"person": {"name": "C']
+    writes = spark.createDataFrame(
+        [("c", str(i), "set", p, None) for i, p in enumerate(payloads)],
+        "collection string, doc_name string, op string, payload string, written_at timestamp",
+    )
+    got = {r.doc_name: (r.name, r.age) for r in records.person_fields(writes).collect()}
+    assert got == {"0": (None, None), "1": ("Bo", 6), "2": (None, None), "3": (None, None), "4": (None, None)}

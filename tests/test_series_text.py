@@ -131,8 +131,8 @@ def test_csv_fields(spark):
     df = spark.createDataFrame([('a,b,"foo,bar"',), (' x, "q ""y"" z",,  w ',), ("",), ("1,2,3,4,5,6",)], "line string")
     got = [r.f for r in df.select(csv_fields("line").alias("f")).collect()]
     assert got[0] == ["a", "b", "foo,bar"]
-    assert got[1] == [" x", 'q "y" z', "", "w "]
-    assert got[2] == [""]
+    assert got[1] == ["x", 'q "y" z', "", "w "]
+    assert got[2] == []
     assert len(got[3]) == 6
 
 

@@ -10,9 +10,9 @@ WORD_PATTERN = r"[\p{L}\p{N}_']+"
 
 # One CSV field with the separator before it: a double-quoted field (a doubled
 # quote inside stands for one quote) or an unquoted run up to the next comma.
-# Spaces right after a comma are skipped.  Possessive runs keep long quoted
+# Spaces at the start of the line or right after a comma are skipped.  Possessive runs keep long quoted
 # fields off the matcher's stack.
-CSV_FIELD_PATTERN = r'(?:^|(?<=,) *)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+CSV_FIELD_PATTERN = r'(?:^|(?<=,)) *+("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # The same with spaces allowed on both sides of a quoted field.
 CSV_VALUE_PATTERN = r'(?:^|(?<=,)) *+("[^"]*+(?:""[^"]*+)*+"(?= *+(?:,|\z))|[^,]*+)'
@@ -38,8 +38,9 @@ def _unquoted(field: Column) -> Column:
 
 
 def csv_fields(line) -> Column:
-    """Fields of one CSV line: quotes honoured and removed, spaces after commas skipped."""
-    return F.transform(F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1), _unquoted)
+    """Fields of one CSV line: quotes honoured and removed, spaces before a field skipped; an empty line has none."""
+    fields = F.transform(F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1), _unquoted)
+    return F.when(_col(line) == "", F.array().cast("array<string>")).otherwise(fields)
 
 
 def csv_values(line) -> Column:

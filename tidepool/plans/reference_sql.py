@@ -303,7 +303,8 @@ SELECT word, count(*) AS count, word || ': ' || count(*) AS line FROM w GROUP BY
 
 HOUSING_CSV_PARSE_SQL = """
 WITH f AS (
-  SELECT ordinal, regexp_extract_all(line, '(?:^|, *)("(?:[^"]|"")*"|[^,]*)', 1) AS raw FROM housing_lines
+  SELECT ordinal, CASE WHEN line = '' THEN [] ELSE regexp_extract_all(line, '(?:^ *|, *)("(?:[^"]|"")*"|[^,]*)', 1) END AS raw
+  FROM housing_lines
 )
 SELECT ordinal, CAST(len(raw) AS INTEGER) AS n_fields,
   list_transform(raw, lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
