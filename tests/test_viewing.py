@@ -3,8 +3,10 @@ import datetime as dt
 import pytest
 from data_folders import sf_dir
 from oracle import assert_same, duck
+from pyspark.errors import AnalysisException
 
 from tidepool.plans import viewing as V
+from tidepool.sources.tables import RangeRequired, scan_range
 
 SF = sf_dir("sf0.01")
 
@@ -89,12 +91,26 @@ def test_megabytes_unknown_viewer_is_zero(spark):
     assert V.megabytes_for(v, -12345).collect()[0].megabytes == 0.0
 
 
-def test_day_filter_is_required(spark):
-    from tidepool.sources.tables import PartitionFilterRequired
-
-    V.viewing_day_partitioned_table(spark, SF, table="viewing_days_test")
-    with pytest.raises(PartitionFilterRequired):
-        V.scan_partitioned(spark, "viewing_days_test", "day", None, None)
+def test_no_registered_name_gives_rows_without_a_day_range(spark):
+    stored = V.viewing_day_partitioned_table(spark, SF, table="viewing_days_test")
+    days = "DATE '2024-08-05', DATE '2024-08-06'"
+    part = spark.sql(f"SELECT * FROM viewing_days_test({days})")
+    assert part.count() == stored.where("day BETWEEN '2024-08-05' AND '2024-08-06'").count() > 0
+    assert "PartitionFilters: [isnotnull(day" in part._jdf.queryExecution().executedPlan().toString()
+    with pytest.raises(RangeRequired):
+        scan_range(spark, "viewing_days_test", None, None)
+    for query in ("viewing_days_test", "viewing_days_test()"):
+        with pytest.raises(AnalysisException):
+            spark.sql(f"SELECT * FROM {query}")
+    with pytest.raises(AnalysisException):
+        spark.table("viewing_days_test")
+    assert "viewing_days_test" not in {t.name for t in spark.catalog.listTables()}
+
+
+def test_an_empty_ranged_table_has_its_columns(spark, scratch):
+    V.load_interval_table(spark, V.read_table(spark, SF, "viewing").limit(0), "no_viewing_test", f"{scratch}/t")
+    found = V.stored_intervals(spark, "no_viewing_test")
+    assert found.count() == 0 and found.columns == [*V.VIEWING_COLUMNS, "day"]
 
 
 def test_jsonl_round_trip(spark):

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import sessions as S
 from tidepool.session import run_folder, use_utc
-from tidepool.sinks.tables import rows_per_partition, write_table
-from tidepool.sources.tables import partition_range, read_table, scan_partitioned
+from tidepool.sinks.tables import rows_per_partition, write_ranged_table
+from tidepool.sources.tables import ALL_DATES, read_table, scan_range
 
 ORDER = ["start_time", "end_time", "bytes", "show_name"]
 VIEWING_COLUMNS = ["id", "start_time", "end_time", "show_name", "bytes"]
@@ -53,17 +53,9 @@ def session_summary(intervals: DataFrame, bucket_seconds: int = S.DEFAULT_BUCKET
 
 
 def load_interval_table(spark: SparkSession, intervals: DataFrame, table: str, location: str) -> None:
-    """Drop and recreate the interval table, partitioned by day of start_time."""
+    """Drop and recreate the interval table, partitioned by day of start_time and readable by a range of days only."""
     data = intervals.select(*VIEWING_COLUMNS, F.to_date("start_time").alias("day"))
-    write_table(
-        spark,
-        data,
-        table,
-        location,
-        partition_cols=["day"],
-        comment=INTERVAL_TABLE_COMMENT,
-        require_partition_filter=True,
-    )
+    write_ranged_table(spark, data, table, location, "day", INTERVAL_TABLE_COMMENT)
 
 
 def _day(value):
@@ -73,16 +65,9 @@ def _day(value):
 
 
 def stored_intervals(spark: SparkSession, table: str, from_day=None, to_day=None) -> DataFrame:
-    """Rows of the interval table whose start day lies in [from_day, to_day].
-
-    A missing bound defaults to the table's first or last day.
-    """
-    lo, hi = _day(from_day), _day(to_day)
-    if lo is None or hi is None:
-        first, last = partition_range(spark, table, "day")
-        lo = first if lo is None else lo
-        hi = last if hi is None else hi
-    return scan_partitioned(spark, table, "day", lo, hi)
+    """Rows of the interval table whose start day lies in [from_day, to_day]; a missing bound leaves that side open."""
+    first, last = ALL_DATES
+    return scan_range(spark, table, _day(from_day) or first, _day(to_day) or last)
 
 
 def viewing_session_summary(spark: SparkSession, sf_dir: str, from_day=None, to_day=None) -> DataFrame:
@@ -203,9 +188,9 @@ def viewing_day_partitioned_table(spark: SparkSession, sf_dir: str, table: str =
     use_utc(spark)
     folder = run_folder(spark, table)
     load_interval_table(spark, read_table(spark, sf_dir, "viewing"), table, f"{folder}/table")
-    rows_per_partition(spark, table, "day").write.mode("overwrite").parquet(f"{folder}/rows_per_day")
-    first, last = partition_range(spark, table, "day")
-    return scan_partitioned(spark, table, "day", first, last).select(*VIEWING_COLUMNS, "day")
+    stored = scan_range(spark, table, *ALL_DATES)
+    rows_per_partition(stored, "day").write.parquet(f"{folder}/rows_per_day")
+    return stored
 
 
 def write_json_lines(df: DataFrame, folder: str) -> None:

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PARTITION_FILTER_PROPERTY = "tidepool.require_partition_filter"
-
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -36,6 +34,16 @@ def clustered(df: DataFrame, partition_cols, cluster_cols, num_partitions: int |
     return ranged.sortWithinPartitions(*keys)
 
 
+def _partitioned(df: DataFrame, partition_cols, cluster_cols):
+    """A writer of Parquet files that puts each partition's rows together."""
+    if cluster_cols:
+        df = clustered(df, partition_cols, cluster_cols)
+    elif partition_cols:
+        df = df.hint("rebalance", *partition_cols)
+    writer = df.write.format("parquet")
+    return writer.partitionBy(*partition_cols) if partition_cols else writer
+
+
 def write_table(
     spark: SparkSession,
     df: DataFrame,
@@ -44,7 +52,6 @@ def write_table(
     partition_cols=(),
     comment: str | None = None,
     cluster_cols=(),
-    require_partition_filter: bool = False,
     mode: str = "overwrite",
 ) -> None:
     """Drop ``name`` if present, write ``df`` to ``location`` and register it.
@@ -52,27 +59,36 @@ def write_table(
     ``cluster_cols`` stores rows of each partition sorted on those keys.
     Rows are grouped by partition before the write, large partitions over
     several tasks, so that no task writes a small file into each of them.
-    ``require_partition_filter`` marks the table so that
-    :func:`tidepool.sources.tables.scan_partitioned` refuses unrestricted reads.
     """
     drop_table(spark, name)
-    data = df
-    if cluster_cols:
-        data = clustered(df, partition_cols, cluster_cols)
-    elif partition_cols:
-        data = df.hint("rebalance", *partition_cols)
-    writer = data.write.mode(mode).format("parquet").option("path", location)
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.saveAsTable(name)
-    props = {}
+    _partitioned(df, partition_cols, cluster_cols).mode(mode).option("path", location).saveAsTable(name)
     if comment:
-        props["comment"] = comment
-    if require_partition_filter and partition_cols:
-        props[PARTITION_FILTER_PROPERTY] = ",".join(partition_cols)
-    if props:
-        body = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({body})")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = {_quote(comment)})")
+
+
+def write_ranged_table(
+    spark: SparkSession, df: DataFrame, name: str, location: str, column: str, comment: str | None = None, cluster_cols=()
+) -> None:
+    """Store ``df`` under the new folder ``location``, readable only by a range of ``column``.
+
+    The rows are partitioned by ``column`` and registered as a table function:
+    ``SELECT * FROM name(low, high)`` reads the partitions from low to high,
+    both inclusive.  No table of that name exists, so a query without a range
+    fails, in SQL as in Python.  Rows without a value in ``column`` are in no
+    range.  A table or function of the same name is dropped first.
+    """
+    drop_table(spark, name)
+    spark.sql(f"DROP FUNCTION IF EXISTS {name}")
+    _partitioned(df, [column], cluster_cols).save(location)
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema}
+    rows = f"SELECT {', '.join(f'`{c}`' for c in kinds)} FROM parquet.`{location}` WHERE `{column}` BETWEEN low AND high"
+    if spark.read.schema(df.schema).parquet(location).isEmpty():
+        # There is no file to read a schema from.
+        rows = f"SELECT {', '.join(f'CAST(NULL AS {kind})' for kind in kinds.values())} WHERE false"
+    spark.sql(
+        f"CREATE FUNCTION {name}(low {kinds[column]}, high {kinds[column]}) "
+        f"RETURNS TABLE ({', '.join(f'`{c}` {kind}' for c, kind in kinds.items())}) COMMENT {_quote(comment or '')} RETURN {rows}"
+    )
 
 
 def insert_rows(spark: SparkSession, table: str, columns, rows) -> None:
@@ -100,9 +116,9 @@ def overwrite_partition(df: DataFrame, location: str, partition_cols) -> None:
     )
 
 
-def rows_per_partition(spark: SparkSession, name: str, column: str) -> DataFrame:
+def rows_per_partition(table: DataFrame, column: str) -> DataFrame:
     """Row count per value of a partition column; reads only file footers."""
-    return spark.table(name).groupBy(column).count().orderBy(column)
+    return table.groupBy(column).count().orderBy(column)
 
 
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:

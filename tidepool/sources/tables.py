@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.session import use_utc
 
@@ -32,38 +33,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-class PartitionFilterRequired(ValueError):
-    """A scan of a table that demands a partition filter came without one."""
+class RangeRequired(ValueError):
+    """A read of a table that demands a range came without one."""
 
 
-def _required_filter_column(spark: SparkSession, table: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
-    props = {r["key"]: r["value"] for r in rows}
-    return props.get("tidepool.require_partition_filter")
+#: The range that holds every date with a year of four digits.
+ALL_DATES = (dt.date(1000, 1, 1), dt.date.max)
 
 
-def scan_partitioned(spark: SparkSession, table: str, column: str, low, high) -> DataFrame:
-    """Read ``table`` restricted to ``low <= column <= high`` (inclusive).
+def scan_range(spark: SparkSession, name: str, low, high) -> DataFrame:
+    """Rows of the ranged table ``name`` from ``low`` to ``high``, both inclusive.
 
-    The table name and the bounds are bound as typed SQL parameters, and the
-    bounds must be given: a table marked as requiring a partition filter
-    raises :class:`PartitionFilterRequired` otherwise.  The restriction is on
-    the partition column itself, so the scan reads only those folders.
+    The restriction is on the partition column, so the scan reads only the
+    folders in the range.  Both bounds must be given.
     """
-    required = _required_filter_column(spark, table)
-    if required and column not in required.split(","):
-        raise PartitionFilterRequired(f"{table} must be filtered on {required}, not {column}")
     if low is None or high is None:
-        raise PartitionFilterRequired(f"{table} requires a range on {column}")
-    return spark.sql(
-        f"SELECT * FROM IDENTIFIER(:table) WHERE `{column}` BETWEEN :low AND :high",
-        args={"table": table, "low": low, "high": high},
-    )
-
-
-def partition_range(spark: SparkSession, table: str, column: str):
-    """Smallest and largest value of a partition column, from the catalog's list of partitions."""
-    kind = spark.table(table).schema[column].dataType
-    value = F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1).try_cast(kind)
-    row = spark.sql(f"SHOW PARTITIONS {table}").agg(F.min(value), F.max(value)).first()
-    return row[0], row[1]
+        raise RangeRequired(f"{name} is read by a range; give both bounds")
+    return spark.sql(f"SELECT * FROM {name}(:low, :high)", args={"low": low, "high": high})
