@@ -61,7 +61,7 @@ def test_a_load_writes_only_changed_viewers_and_counts_when_complete(spark, scra
     last = max(store.loads().values())
     assert [r.id for r in spark.read.parquet(f"{scratch}/store/profiles/load={last}").collect()] == [2]
     # A load that failed before its last step: its rows are there, but do not count.
-    store.spark.read.parquet(f"{scratch}/store/profiles/load={last}").withColumn("total_bytes", F.lit(0).cast("long")).write.parquet(
+    spark.read.parquet(f"{scratch}/store/profiles/load={last}").withColumn("total_bytes", F.lit(0).cast("long")).write.parquet(
         f"{scratch}/store/profiles/load={last + 1}"
     )
     after = sorted(map(tuple, store.profiles().collect()))

@@ -1,12 +1,10 @@
 """Viewer profiles kept current as viewing arrives day by day.
 
-A store folder holds three logs, each with one folder per load:
+Each load adds to three logs:
 
 * ``days``: what one day of viewing says about each viewer, one row per viewer;
 * ``profiles``: the profiles of the viewers that the load changed;
-* ``loads``: the day of the load, written last.  A load without this entry
-  does not count, so readers see a load whole or not at all, and a failed load
-  is simply run again.
+* ``loads``: the day of the load.
 
 Sessions may cross midnight.  A day keeps the bounds of its first and last
 session, so days can be joined in any order without their intervals.
@@ -15,13 +13,13 @@ session, so days can be joined in any order without their intervals.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import sessions as S
 from tidepool.plans.viewing import ORDER, valid_intervals
+from tidepool.sinks.loads import LoadLogs, latest
 
 DAY_SCHEMA = (
     "id long, sessions long, first_start long, first_end long, last_start long, last_end long, latest_end long, "
@@ -79,20 +77,16 @@ class ProfileStore:
     """Viewer profiles in a folder, updated by one day of viewing at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.logs = LoadLogs(spark, folder, {"days": DAY_SCHEMA, "profiles": PROFILE_SCHEMA, "loads": "day date"})
 
     def create(self) -> ProfileStore:
         """Lay out a new, empty store."""
-        for log, schema in (("days", DAY_SCHEMA), ("profiles", PROFILE_SCHEMA), ("loads", "day date")):
-            self.spark.createDataFrame([], schema).write.parquet(f"{self.folder}/{log}/load=0")
+        self.logs.create()
         return self
 
-    def _read(self, log: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(f"{schema}, load long").parquet(f"{self.folder}/{log}")
-
     def loads(self) -> dict[dt.date, int]:
         """The load that holds for each day, the last one in this store."""
-        return {r.day: r.load for r in self._read("loads", "day date").groupBy("day").agg(F.max("load").alias("load")).collect()}
+        return {r.day: r.load for r in self.logs.read("loads").groupBy("day").agg(F.max("load").alias("load")).collect()}
 
     def load(self, day: dt.date, intervals: DataFrame) -> None:
         """Take in ``intervals``, all viewing that starts on ``day``, in place of what an earlier load said of it.
@@ -100,25 +94,19 @@ class ProfileStore:
         Only viewers whose day differs from before get a new profile, from
         their day summaries; stored intervals are not read again.
         """
-        loads = self.loads()
-        load = max(time.time_ns(), *(number + 1 for number in loads.values()), 1)
-        day_summary(intervals).write.parquet(f"{self.folder}/days/load={load}")
-        days = self._read("days", DAY_SCHEMA)
+        loads, load = self.loads(), self.logs.new_load()
+        self.logs.append("days", load, day_summary(intervals))
+        days = self.logs.read("days")
         after, before = (days.where(F.col("load") == number).drop("load") for number in (load, loads.pop(day, 0)))
         changed = after.unionByName(before).groupBy(*after.columns).count().where("count = 1").select("id").distinct()
         known = days.where(F.col("load").isin(load, *loads.values())).drop("load").join(changed, "id", "left_semi")
         # A viewer without any day left keeps an empty profile, which readers skip.
-        changed.join(join_days(known), "id", "left").write.parquet(f"{self.folder}/profiles/load={load}")
-        self.spark.range(1).select(F.lit(day).alias("day")).coalesce(1).write.parquet(f"{self.folder}/loads/load={load}")
+        self.logs.append("profiles", load, changed.join(join_days(known), "id", "left"))
+        self.logs.finish(load, day=day)
 
     def profiles(self) -> DataFrame:
         """The current profile of every viewer with viewing."""
-        done = self._read("loads", "day date").select("load").distinct()
-        columns = [c for c in self._read("profiles", PROFILE_SCHEMA).columns if c not in ("id", "load")]
-        latest = self._read("profiles", PROFILE_SCHEMA).join(done, "load", "left_semi").groupBy("id").agg(
-            F.max_by(F.struct(*columns), "load").alias("profile")
-        )
-        return latest.where("profile.sessions IS NOT NULL").select("id", "profile.*")
+        return latest(self.logs.read_finished("profiles"), "id").where("sessions IS NOT NULL")
 
 
 #: The profiles of all viewers in the table ``viewing``.
