@@ -10,7 +10,10 @@ most row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,6 +37,21 @@ def clustered(df: DataFrame, partition_cols, cluster_cols, num_partitions: int |
     return ranged.sortWithinPartitions(*keys)
 
 
+def along_curve(df: DataFrame, columns, bits: int = 4) -> Column:
+    """A sort key that keeps rows close in all of ``columns`` together, so that each alone finds few row groups.
+
+    Every column is cut into 2^``bits`` ranges of about equal row counts; the
+    bits of the range numbers, interleaved, number the cells along a Z-curve.
+    """
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    key = F.lit(0)
+    for place, (column, borders) in enumerate(zip(columns, df.approxQuantile(list(columns), shares, 0.1 / (1 << bits)), strict=True)):
+        cell = reduce(add, [(F.col(column) > border).cast("int") for border in sorted(set(borders))], F.lit(0))
+        for bit in range(bits):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(cell, bit).bitwiseAND(1), bit * len(columns) + place))
+    return key
+
+
 def _partitioned(df: DataFrame, partition_cols, cluster_cols):
     """A writer of Parquet files that puts each partition's rows together."""
     if cluster_cols:
@@ -67,7 +85,8 @@ def write_table(
 
 
 def write_ranged_table(
-    spark: SparkSession, df: DataFrame, name: str, location: str, column: str, comment: str | None = None, cluster_cols=()
+    spark: SparkSession, df: DataFrame, name: str, location: str, column: str, comment: str | None = None, cluster_cols=(),
+    row_group_bytes: int = 128 << 20,
 ) -> None:
     """Store ``df`` under the new folder ``location``, readable only by a range of ``column``.
 
@@ -76,10 +95,12 @@ def write_ranged_table(
     both inclusive.  No table of that name exists, so a query without a range
     fails, in SQL as in Python.  Rows without a value in ``column`` are in no
     range.  A table or function of the same name is dropped first.
+    ``cluster_cols`` (names or sort keys such as :func:`along_curve`) order
+    the rows of each partition.
     """
     drop_table(spark, name)
     spark.sql(f"DROP FUNCTION IF EXISTS {name}")
-    _partitioned(df, [column], cluster_cols).save(location)
+    _partitioned(df, [column], cluster_cols).option("parquet.block.size", row_group_bytes).save(location)
     kinds = {f.name: f.dataType.simpleString() for f in df.schema}
     rows = f"SELECT {', '.join(f'`{c}`' for c in kinds)} FROM parquet.`{location}` WHERE `{column}` BETWEEN low AND high"
     if spark.read.schema(df.schema).parquet(location).isEmpty():
