@@ -39,6 +39,8 @@ END_OF_TEXT = "end-of-payload:5d1f3a"
 def parse_json_object(text) -> Column:
     """VARIANT of a JSON object; NULL for malformed JSON or any other value.
 
+    An object that repeats a key is one (see ``session.use_utc``), and its last value holds.
+
     The JSON parser stops at the end of the first value, so the text is parsed
     as the first element of an array with a known second one; anything after
     the object puts the array out of shape.

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.enrich import as_of_lookup
 from tidepool.plans.reference_sql import USER_EVENTS_CTE
 from tidepool.session import run_folder, use_utc
-from tidepool.sources.tables import table_path, table_stream_path
+from tidepool.sinks.loads import LoadLogs
+from tidepool.sources.tables import read_back, table_path, table_stream_path
 from tidepool.streaming.jobs import user_event_stream
 from tidepool.streaming.runner import run_to_end
 
 DAY_SECONDS = 86_400
+KEYS_SCHEMA = "tick timestamp, api_key string, account_id long, plan string"
+
+
+def keys_in_force(versions: DataFrame, tick: dt.datetime) -> DataFrame:
+    """``api_key``, ``account_id`` and ``plan`` of each key's last version that began by ``tick``."""
+    last = F.max_by(F.struct("account_id", "plan"), "valid_from").alias("last")
+    return versions.where(F.col("valid_from") <= F.lit(tick)).groupBy("api_key").agg(last).select("api_key", "last.*")
 
 
 def count_usage(spark: SparkSession, source: str, keys_path: str, folder: str, interval_seconds: int = DAY_SECONDS) -> None:
     """Count a stream's user events per tick, account and plan into ``folder/out``.
 
     Ticks are the multiples of the interval since 1970, and an event belongs to
-    the last one before it.  Every micro-batch reads the key table anew, hence
-    after all ticks of its events, and takes the version in force at each tick:
-    a change counts from the next tick on.  Late events add to their own tick.
-    Counts are stored per batch, and a replayed batch replaces its own.
+    the last one before it.  When the stream reaches a tick, the key table is
+    read anew and what is in force is stored for that tick; all events of the
+    tick, late ones included, take it from there.  A change thus counts from
+    the next tick on, also where one micro-batch spans both.  Counts are
+    stored per batch, and a replayed batch replaces its own.
     """
     at = F.unix_micros("event_time")
     tick = F.timestamp_micros(at - F.pmod(at, F.lit(interval_seconds * 1_000_000)))
     events = user_event_stream(spark, source).select("api_key", tick.alias("tick"))
+    keys = LoadLogs(spark, f"{folder}/keys", {"keys": KEYS_SCHEMA, "loads": "tick timestamp"})
+    keys.create()
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.sparkSession.read.parquet(keys_path).select("api_key", "account_id", "plan", "valid_from")
         used = batch.groupBy("api_key", "tick").agg(F.count("*").alias("events"))
-        known = as_of_lookup(used, versions, "api_key", "tick", "valid_from", "account_id", "plan").where("valid_from is not null")
+        used.write.mode("overwrite").parquet(f"{folder}/used/batch={batch_id}")
+        used = read_back(used, f"{folder}/used/batch={batch_id}")
+        for row in used.select("tick").distinct().join(keys.read("loads"), "tick", "left_anti").orderBy("tick").collect():
+            reached, load = row.tick.astimezone(dt.UTC), keys.new_load()
+            versions = spark.read.parquet(keys_path).select("api_key", "account_id", "plan", "valid_from")
+            keys.append("keys", load, keys_in_force(versions, reached).withColumn("tick", F.lit(reached)))
+            keys.finish(load, tick=reached)
+        known = used.join(keys.read_finished("keys"), ["tick", "api_key"])
         counts = known.groupBy("tick", "account_id", "plan").agg(F.sum("events").alias("events"))
         counts.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
 

@@ -16,7 +16,7 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let JSON objects repeat a key.
 
     Payload times without an offset are UTC by definition, and stored
     TIMESTAMP_NTZ columns are converted to instants under UTC, so every job
@@ -24,6 +24,8 @@ def use_utc(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.session.timeZone") != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    # A JSON object may repeat a key; the last value holds.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,6 +48,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tidepool/{job}/{uuid.uuid4().hex}"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its store, as Spark resolves it: a plain path may lie on shared storage."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -19,20 +19,30 @@ from pyspark.sql import DataFrame
 RECEIPT_SCHEMA = "slice_id int, chunk_index int, n long"
 
 
+def file_system(path: str):
+    """The pyarrow file system of a full path (see ``session.full_path``), and the path in it.
+
+    Plain paths are refused: they would name the disk of whichever machine
+    runs the task.
+    """
+    from pyarrow import fs
+
+    scheme, found, rest = path.partition(":")
+    if not found:
+        raise ValueError(f"{path} names no store; give a full path such as file:/... or hdfs://...")
+    return (fs.LocalFileSystem(), f"/{rest.lstrip('/')}") if scheme == "file" else fs.FileSystem.from_uri(path)
+
+
 class FolderConnection:
     """Writes each chunk as one Parquet file named by slice and chunk, through pyarrow's filesystems.
 
     A chunk is written to a temporary name and then moved into place, so a
     retried task replaces its chunk instead of leaving a partial or second
-    copy.  Local paths and URIs that pyarrow understands (for example
-    ``hdfs://`` or ``s3://``) both work.
+    copy.  ``folder`` is a full path, with the scheme of its store.
     """
 
     def __init__(self, folder: str):
-        from pyarrow import fs
-
-        target = folder.removeprefix("file:") if folder.startswith("file:") else folder
-        self.fs, self.root = fs.FileSystem.from_uri(target) if "://" in target else (fs.LocalFileSystem(), target)
+        self.fs, self.root = file_system(folder)
 
     def write(self, slice_id: int, chunk_index: int, chunk: pd.DataFrame) -> None:
         import pyarrow as pa

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 
 class LoadLogs:
-    """The logs in ``folder``; ``schemas`` gives the columns of each by name, ``loads`` among them."""
+    """The logs in ``folder``; ``schemas`` gives the columns of each by name, ``loads`` among them.
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, str]) -> None:
-        self.spark, self.folder, self.schemas = spark, folder, schemas
+    A log named in ``folders`` keeps the rows of each value of that column apart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, str], folders: dict[str, str] | None = None) -> None:
+        self.spark, self.folder, self.schemas, self.folders = spark, folder, schemas, folders or {}
 
     def create(self) -> None:
         """Lay out new, empty logs."""
         for log, schema in self.schemas.items():
-            self.spark.createDataFrame([], schema).write.parquet(f"{self.folder}/{log}/load=0")
+            self.append(log, 0, self.spark.createDataFrame([], schema))
 
     def read(self, log: str) -> DataFrame:
         """All rows of ``log`` with their ``load``, those of unfinished loads included."""
@@ -38,7 +41,8 @@ class LoadLogs:
         return max(time.time_ns(), (last or 0) + 1)
 
     def append(self, log: str, load: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{log}/load={load}")
+        writer = rows.write.partitionBy(self.folders[log]) if log in self.folders else rows.write
+        writer.parquet(f"{self.folder}/{log}/load={load}")
 
     def finish(self, load: int, **entry) -> None:
         """Make a load count; ``entry`` gives its columns in ``loads``."""
