@@ -11,6 +11,7 @@ texts of that length reach.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -139,11 +140,21 @@ def _cluster(weights: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return run
 
 
+def _lowest_hashes(labelled: DataFrame, wanted: int) -> DataFrame:
+    """Distinct texts with the lowest hashes of each language, somewhat more than ``wanted``; only these are shuffled."""
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("texts")).collect()
+    shares = {row["lang"]: min(1.0, (1.3 * wanted + 50) / max(row["texts"], 1)) for row in sizes}
+    limits = F.from_json(F.lit(json.dumps({lang: int((2 * share - 1) * (1 << 63)) - (share == 1) for lang, share in shares.items()})), "map<string, long>")
+    return hashed.where(F.col("hash") <= limits[F.col("lang")]).dropDuplicates(["lang", "text"])
+
+
 def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn centroids from ``labelled`` (``text``, ``lang``); rows with a null in either are left out.
 
     Document frequencies cover all labelled texts.  Centroids are clustered
-    from at most ``sample_per_language`` texts of each language, chosen by hash.
+    from at most ``sample_per_language`` distinct texts of each language, chosen
+    by hash.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
     found = dict(
@@ -152,8 +163,9 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     )
     frequencies = np.array([found.get(i, 0) for i in range(DIMENSIONS)])
     weights = np.log((1 + found.get(-1, 0)) / (1 + frequencies)).astype(np.float32) + np.float32(1)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = labelled.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_per_language)
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    sample = _lowest_hashes(labelled, sample_per_language).withColumn("place", F.row_number().over(by_hash))
+    sample = sample.where(F.col("place") <= sample_per_language)
     rows = sample.groupBy("lang").applyInPandas(_cluster(weights), "lang string, centroid array<float>, least array<double>").collect()
     rows.sort(key=lambda row: row["lang"])
     return LanguageModel(
