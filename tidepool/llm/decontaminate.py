@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tidepool.llm.tables import store
-from tidepool.llm.words import ALPHANUMERIC, hash_words, text_chunks
+from tidepool.llm.words import ALPHANUMERIC, hash_words, mix, text_chunks
 from tidepool.session import run_folder
 
 WINDOW_WORDS = 10
@@ -63,23 +63,26 @@ def suffix_array(codes: np.ndarray, window: int) -> np.ndarray:
         known *= 2
 
 
-def search(codes: np.ndarray, order: np.ndarray, queries: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The run of ``order`` whose suffixes begin with each query, as (first, after last)."""
-    padded = np.concatenate([codes, np.zeros(queries.shape[1], codes.dtype)])
+def search(
+    codes: np.ndarray, order: np.ndarray, sought: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The run of ``order`` whose suffixes begin like ``sought`` from each of ``starts`` on, for so many codes, as (first, after last)."""
+    width = lengths.max(initial=0)
+    padded = np.concatenate([codes, np.zeros(width, codes.dtype)])
 
     def bound(above_equal: bool) -> np.ndarray:
-        low, high = np.zeros(len(queries), np.int64), np.full(len(queries), len(order))
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(order))
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
             before = np.full(open_.size, above_equal)
             undecided, at = np.arange(open_.size), order[middle]
-            for i in range(queries.shape[1]):
+            for i in range(width):
                 undecided = undecided[lengths[open_[undecided]] > i]
                 if not undecided.size:
                     break
-                own, sought = padded[at[undecided] + i], queries[open_[undecided], i]
-                before[undecided] = np.where(own == sought, above_equal, own < sought)
-                undecided = undecided[own == sought]
+                own, wanted = padded[at[undecided] + i], sought[starts[open_[undecided]] + i]
+                before[undecided] = np.where(own == wanted, above_equal, own < wanted)
+                undecided = undecided[own == wanted]
             low[open_[before]] = middle[before] + 1
             high[open_[~before]] = middle[~before]
         return low
@@ -88,9 +91,9 @@ def search(codes: np.ndarray, order: np.ndarray, queries: np.ndarray, lengths: n
 
 
 class Benchmark:
-    """Word codes of benchmark items and the windows that start in them."""
+    """Words of benchmark items and the windows that start in them; with ``distinct``, equal windows only once."""
 
-    def __init__(self, item_ids: list[str], texts: list[str | None], window: int) -> None:
+    def __init__(self, item_ids: list[str], texts: list[str | None], window: int, distinct: bool = False) -> None:
         column = pa.array(texts, pa.string())
         hashes, starts, total = [np.zeros(0, np.uint64)], [], 0
         for _, _, data, offsets in text_chunks(column):
@@ -106,8 +109,15 @@ class Benchmark:
         self.items = np.repeat(np.arange(len(sizes)), windows)
         self.item_starts = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
         self.lengths = np.minimum(sizes, window)[self.items]
-        places = first[self.items] + self.item_starts
-        self.words = np.concatenate([words, np.zeros(window, np.uint64)])[places[:, None] + np.arange(window)]
+        self.starts = first[self.items] + self.item_starts
+        # Windows overlap, so they are kept as places in the words.
+        self.words = np.concatenate([words, np.zeros(window, np.uint64)])
+        if distinct:
+            sums = self.lengths.astype(np.uint64)
+            for i in range(window):
+                sums = mix(sums ^ np.where(self.lengths > i, self.words[self.starts + i], np.uint64(0)))
+            kept = np.sort(np.unique(sums, return_index=True)[1])
+            self.items, self.item_starts, self.lengths, self.starts = (x[kept] for x in (self.items, self.item_starts, self.lengths, self.starts))
 
 
 def _matches(hashes: np.ndarray, first: np.ndarray, benchmark: Benchmark, window: int) -> tuple[np.ndarray, ...]:
@@ -118,15 +128,15 @@ def _matches(hashes: np.ndarray, first: np.ndarray, benchmark: Benchmark, window
     places = np.arange(len(hashes)) + documents
     codes[places] = (hashes >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
     order = suffix_array(codes, window)
-    queries = (benchmark.words >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
-    low, high = search(codes, order, queries, benchmark.lengths)
+    sought = (benchmark.words >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
+    low, high = search(codes, order, sought, benchmark.starts, benchmark.lengths)
     counts = high - low
     hit = np.repeat(np.arange(len(counts)), counts)
     at = order[np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts) + low[hit]]
     full = np.zeros(len(codes) + window, np.uint64)
     full[places] = hashes
     wanted = np.arange(window)
-    same = ((full[at[:, None] + wanted] == benchmark.words[hit]) | (wanted >= benchmark.lengths[hit][:, None])).all(axis=1)
+    same = ((full[at[:, None] + wanted] == benchmark.words[benchmark.starts[hit][:, None] + wanted]) | (wanted >= benchmark.lengths[hit][:, None])).all(axis=1)
     hit, at = hit[same], at[same]
     item, item_start, length = benchmark.items[hit], benchmark.item_starts[hit], benchmark.lengths[hit]
     by_diagonal = np.lexsort((at, at - item_start, item))
@@ -166,8 +176,11 @@ def _match_block(block, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
-def _match_rows(docs: DataFrame, columns: list[str], benchmark: DataFrame, window: int) -> DataFrame:
-    """``row`` (a struct of ``columns``), ``n_words`` and ``matches`` of every row of ``docs``."""
+def _match_rows(docs: DataFrame, columns: list[str], benchmark: DataFrame, window: int, distinct: bool = False) -> DataFrame:
+    """``row`` (a struct of ``columns``), ``n_words`` and ``matches`` of every row of ``docs``.
+
+    With ``distinct``, a window that many items share is matched with one of them only.
+    """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()[0]
@@ -184,7 +197,7 @@ def _match_rows(docs: DataFrame, columns: list[str], benchmark: DataFrame, windo
     found = None
     for i in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == i).collect()
-        block = spark.sparkContext.broadcast(Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows], window))
+        block = spark.sparkContext.broadcast(Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows], window, distinct))
         part = texts.mapInArrow(_match_block(block, window), schema)
         found = part if found is None else found.union(part)
     if n_blocks == 1:
@@ -240,7 +253,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove the documents that hold a verbatim match with a benchmark item."""
-    return _match_rows(docs, docs.columns, benchmark, window).where(F.size("matches") == 0).select("row.*")
+    return _match_rows(docs, docs.columns, benchmark, window, distinct=True).where(F.size("matches") == 0).select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
