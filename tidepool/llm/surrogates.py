@@ -31,12 +31,14 @@ from tidepool.session import run_folder
 #: Titles before a name, by the gender they state.
 FEMININE = "Mrs|Ms|Miss|Mme|Mlle|Frau|Sra|Srta|Госпожа"
 MASCULINE = "Mr|Monsieur|Herr|Sr|Don|Господин"
-NAME = r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
+NEUTRAL = "Dr|Prof|Doctor|Professor"
+NAME = rf"(?!(?:{NEUTRAL})\b)\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 
 ENTITIES = {
     "email": r"(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
+    "token": r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|gh[opsru]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
     "ipv6": r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f:]*\d)(?=[0-9A-Fa-f:]*::)[0-9A-Fa-f:]{3,39}(?<!\w:))(?![\w:])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![\w-])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?![\w-])",
@@ -46,19 +48,27 @@ ENTITIES = {
     r"|\+\d{8,15}|\+\d{1,3}(?:[ .-]?\(0\))?(?:[ .-]?\d{1,4}){2,5}[ .-]?\d{2,8}"  # +14155552671, +33 6 12 34 56 78
     r"|0\d(?P<dot>[ .-]?)\d\d(?:(?P=dot)\d\d){3}"  # 06 12 34 56 78
     r")(?!\w)",
-    "woman": rf"(?<=\b(?:{FEMININE})\.? ){NAME}",
-    "man": rf"(?<=\b(?:{MASCULINE})\.? ){NAME}",
+    "woman": rf"(?<=\b(?:{FEMININE})\.? (?:(?:{NEUTRAL})\.? )?){NAME}",
+    "man": rf"(?<=\b(?:{MASCULINE})\.? (?:(?:{NEUTRAL})\.? )?){NAME}",
+    "person": rf"(?<=\b(?:{NEUTRAL})\.? ){NAME}",
 }
+PEOPLE = ("woman", "man", "person")
 _ENTITY = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in ENTITIES.items()))
 #: What every entity holds or follows; most texts have none of it.
-_HINT = regex.compile(rf"[\d@]|\b(?:{FEMININE}|{MASCULINE})\b")
+_HINT = regex.compile(rf"[\d@]|\b(?:{FEMININE}|{MASCULINE}|{NEUTRAL})\b")
+#: Words that tell what the digits right behind them are.
+_SECRET_AHEAD = regex.compile(r"(?i)(?:token|secret|passw\w*|pwd|key|credentials?|auth\w*|bearer)[\W_]*$")
+_PHONE_AHEAD = regex.compile(r"(?i)\b(?:tel\w*|phone|call|fax|mobile|mobil|cell|whatsapp|sms)\W*(?:\w{2,4}\W+)?$")
+_VERSION_AHEAD = regex.compile(r"(?i)(?:\bversion|\bver\.?|\bv\.?|\brelease|\bbuild)\W?$")
+#: Digits that only a phone number groups like this; others need a plus sign, a code in brackets or a telling word.
+_PHONE_GROUPS = regex.compile(r"[2-9]\d\d(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|0\d(?P<dot>[ .-]?)\d\d(?:(?P=dot)\d\d){3}")
 
 _CAPITALIZED = regex.compile(r"\b\p{Lu}\p{L}+\b")
 #: Calling codes of one and two digits; all others have three.
 _CALLING_CODE = regex.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})")
 #: Draws of one length before surrogates of names and addresses grow by a letter.
 DRAWS_PER_LENGTH = 4
-GROWING = ("email", "woman", "man", "surname")
+GROWING = ("email", *PEOPLE, "surname")
 
 #: Vowels and consonants by script; a letter is replaced by one of its own kind.
 LETTERS = {
@@ -95,6 +105,23 @@ def _is_ipv6(mention: str) -> bool:
         return False
 
 
+def _is_meant(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether digits and letters of an entity's form are one, by their check digits or by what stands before them."""
+    mention, before = text[start:end], text[max(0, start - 24) : start]
+    if kind == "card":
+        return is_card_number(mention)
+    if kind == "ipv6":
+        return _is_ipv6(mention)
+    if kind == "ip":
+        return not _VERSION_AHEAD.search(before)
+    if kind == "secret":
+        # Other long hexadecimal numbers are checksums and names of versions.
+        return bool(_SECRET_AHEAD.search(before))
+    if kind == "phone":
+        return mention[0] == "+" or "(" in mention or bool(_PHONE_GROUPS.fullmatch(mention) or _PHONE_AHEAD.search(before))
+    return True
+
+
 def _stated(text: str) -> Iterator[tuple[str, int, int]]:
     """Entities that show by their form or their title."""
     at = 0
@@ -106,7 +133,7 @@ def _stated(text: str) -> Iterator[tuple[str, int, int]]:
             at = start + (length or 4)
             if not length:
                 continue
-        if (kind != "card" or is_card_number(found[0])) and (kind != "ipv6" or _is_ipv6(found[0])):
+        if _is_meant(kind, text, start, found.end()):
             yield kind, start, at
 
 
@@ -128,7 +155,7 @@ def mentions(text: str | None) -> Iterator[tuple[str, int, int]]:
     stated = list(_stated(text))
     people: dict[str, str] = {}
     for kind, start, end in stated:
-        if kind in ("woman", "man"):
+        if kind in PEOPLE:
             name = text[start:end].lower()
             people.setdefault(name, kind)
             people.setdefault(name.split(" ")[-1], kind)
@@ -144,7 +171,7 @@ def mentions(text: str | None) -> Iterator[tuple[str, int, int]]:
 
 def entities(kind: str, mention: str) -> list[tuple[str, str]]:
     """What a mention is replaced by parts of, as (kind, part): a name has a first name and a surname, or a surname only."""
-    if kind not in ("woman", "man"):
+    if kind not in PEOPLE:
         return [(kind, mention)]
     *first, last = mention.split(" ")
     return [*((kind, name) for name in first), ("surname", last)]
@@ -205,7 +232,7 @@ def surrogate(key: bytes, kind: str, plain: str, attempt: int) -> str:
         # An address of the range for global use.
         return str(ipaddress.IPv6Address(1 << 125 | int.from_bytes(numbers[:16]) >> 3))
     kept_from = plain.rindex(".") if kind == "email" else len(plain)
-    kept_to = plain.index(" ") if plain.startswith("+") else 0
+    kept_to = plain.index(" ") if plain.startswith("+") else plain.startswith("akia") + 3 if kind == "token" else 0
     drawn = [
         c if i < kept_to or i >= kept_from or not c.isalnum()
         else str(n % 10) if c.isdigit()
@@ -292,8 +319,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``docs`` (``doc_id``, ``text``) by surrogates under ``key``.
 
     Finds mail and IP addresses, phone, card, bank account and social security
-    numbers, long hexadecimal secrets, and names that a title introduces; other
-    long numbers stay.
+    numbers, access tokens of known forms, hexadecimal secrets behind a telling
+    word, and names that a title introduces; other numbers stay.
     Returns ``doc_id``, ``text`` and ``replaced`` (kinds in order of mention).
     Null stays null; texts without personal data are unchanged; repeated rows
     are treated alike.
