@@ -27,7 +27,7 @@ LIMITS = {
     "capital_share": (0.15, 0.4),
     "repeated_words": (0.02, 0.1),
     "punctuation_runs_per_word": (0.02, 0.1),
-    "words_per_full_stop": (60, 150),
+    "words_per_sentence": (60, 150),
 }
 BAD, GOOD, SILENT = 0, 1, 2
 #: A heuristic's bad vote is taken to be at least so many times likelier on a bad document.
@@ -38,9 +38,22 @@ _BYTES = np.arange(256)
 _CAPITAL = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
 _LETTER = _CAPITAL | ((_BYTES >= 0x61) & (_BYTES <= 0x7A))
 _MARK = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_LETTER & ~((_BYTES >= 0x30) & (_BYTES <= 0x39))
+#: The last byte of each sentence mark, behind its others: . ! ? and those of Arabic, Indian and East Asian scripts.
+_SENTENCE_MARKS = [mark.encode() for mark in ".!?؟۔।॥。！？"]
 _SYMBOL = np.isin(_BYTES, list(b"#$%&*!|<>=_~^{}[]@\\+"))
 
 
+def _ends_sentence(data: np.ndarray) -> np.ndarray:
+    ends = np.zeros(len(data), bool)
+    for mark in _SENTENCE_MARKS:
+        found = data == mark[-1]
+        for back, byte in enumerate(reversed(mark[:-1]), start=1):
+            found[back:] &= data[:-back] == byte
+            found[:back] = False
+        ends |= found
+    return ends
+
+
 def votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row of votes per text; texts without words get none."""
     def per_text(flags: np.ndarray) -> np.ndarray:
@@ -53,13 +66,14 @@ def votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     marks = _MARK[data]
     runs = np.zeros(len(data), bool)
     runs[1:] = marks[1:] & marks[:-1]
-    some = np.maximum(n_words, 1)
+    some, sentences = np.maximum(n_words, 1), per_text(_ends_sentence(data))
     measures = np.stack([
         per_text(_SYMBOL[data]) / some,
         per_text(_CAPITAL[data]) / np.maximum(per_text(_LETTER[data]), 1),
         repeated / some,
         per_text(runs) / some,
-        n_words / np.maximum(per_text(data == 0x2E), 0.5),
+        # Verse and lists have no sentences, which says nothing of them.
+        np.where(sentences > 0, n_words / np.maximum(sentences, 1), np.mean(LIMITS["words_per_sentence"])),
     ], axis=1)
     low, high = np.array(list(LIMITS.values())).T
     cast = np.where(measures <= low, GOOD, np.where(measures >= high, BAD, SILENT))
@@ -131,7 +145,7 @@ def score_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Score ``docs`` (``doc_id``, ``text``) from 0 (bad) to 1 (good).
 
     Votes are counted over all documents; the scorer is fitted on a sample of
-    about ``sample_rows`` texts chosen by hash.  Returns ``doc_id``,
+    at most about ``sample_rows`` distinct texts chosen by hash.  Returns ``doc_id``,
     ``weak_label`` (what the votes alone say), ``score`` and ``good`` (score of
     one half or more).  Null texts and texts without words score 0 and are not
     good.
@@ -147,7 +161,7 @@ def score_quality(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
         labels[codes] = label_model(codes[:, None] // places % 3, sizes)
 
     share = min(1.0, sample_rows / max(sizes.sum(), 1))
-    sampled = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).where("text != ''")
+    sampled = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).where("text != ''").dropDuplicates(["text"])
     sampled = store(sampled, f"{run_folder(spark, 'quality')}/sample")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
