@@ -77,15 +77,6 @@ def quantiles_by(df: DataFrame, key, value: str, qs=(0.5, 0.9, 0.99), accuracy:
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def group_mean_ratio(df: DataFrame, group: str, value: str, numerator, denominator) -> DataFrame:
-    """Mean of ``value`` in two groups and their ratio (numerator / denominator)."""
-    g = F.col(group)
-    return df.agg(
-        F.avg(F.when(g == F.lit(numerator), F.col(value))).alias("numerator_mean"),
-        F.avg(F.when(g == F.lit(denominator), F.col(value))).alias("denominator_mean"),
-    ).withColumn("ratio", F.try_divide("numerator_mean", "denominator_mean"))
-
-
 def ols(df: DataFrame, target: str, features) -> tuple[list[float], float]:
     """Ordinary least squares with an intercept: coefficients [b0, b1, ...] and R².
 
