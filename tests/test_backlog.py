@@ -40,6 +40,7 @@ def landed(spark, tmp_path_factory):
 #: Each job with the sum that its rows give over the ten records.
 JOBS = [
     (streams.ad_counts_tumbling_sum, "sum(total)", 3 * FILES),
+    (streams.server_overload_alerts, "sum(readings)", FILES),
     (streams.words_running_count, "sum(count)", FILES),
 ]
 
