@@ -42,6 +42,7 @@ JOBS = [
     (streams.ad_counts_tumbling_sum, "sum(total)", 3 * FILES),
     (streams.server_overload_alerts, "sum(readings)", FILES),
     (streams.words_running_count, "sum(count)", FILES),
+    (streams.words_tumbling_count, "sum(count)", FILES),
 ]
 
 
