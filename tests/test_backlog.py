@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tidepool.plans import streams
+from tidepool.plans import streams, usage
 from tidepool.sources.envelopes import ENVELOPE_SCHEMA
 from tidepool.streaming import runner as R
 
@@ -43,6 +43,7 @@ JOBS = [
     (streams.server_overload_alerts, "sum(readings)", FILES),
     (streams.words_running_count, "sum(count)", FILES),
     (streams.words_tumbling_count, "sum(count)", FILES),
+    (usage.account_daily_usage, "sum(events)", FILES),
 ]
 
 
