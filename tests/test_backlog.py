@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tidepool.plans import streams, usage
+from tidepool.plans import events, streams, usage
 from tidepool.sources.envelopes import ENVELOPE_SCHEMA
 from tidepool.streaming import runner as R
 
@@ -44,6 +44,7 @@ JOBS = [
     (streams.words_running_count, "sum(count)", FILES),
     (streams.words_tumbling_count, "sum(count)", FILES),
     (usage.account_daily_usage, "sum(events)", FILES),
+    (events.user_events_refreshing_side_join, "count(account_id)", FILES),
 ]
 
 
