@@ -44,6 +44,7 @@ JOBS = [
     (streams.words_running_count, "sum(count)", FILES),
     (streams.words_tumbling_count, "sum(count)", FILES),
     (usage.account_daily_usage, "sum(events)", FILES),
+    (streams.words_sliding_count, "sum(count)", 2 * FILES),
     (events.user_events_refreshing_side_join, "count(account_id)", FILES),
 ]
 
