@@ -46,6 +46,7 @@ JOBS = [
     (usage.account_daily_usage, "sum(events)", FILES),
     (streams.words_sliding_count, "sum(count)", 2 * FILES),
     (events.user_events_refreshing_side_join, "count(account_id)", FILES),
+    (streams.topic_to_jsonl_archive, "count(word)", FILES),
 ]
 
 
