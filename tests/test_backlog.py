@@ -41,6 +41,7 @@ def landed(spark, tmp_path_factory):
 JOBS = [
     (streams.ad_counts_tumbling_sum, "sum(total)", 3 * FILES),
     (streams.server_overload_alerts, "sum(readings)", FILES),
+    (streams.server_session_windows, "sum(n)", FILES),
     (streams.words_running_count, "sum(count)", FILES),
     (streams.words_tumbling_count, "sum(count)", FILES),
     (usage.account_daily_usage, "sum(events)", FILES),
