@@ -43,6 +43,7 @@ JOBS = [
     (streams.server_overload_alerts, "sum(readings)", FILES),
     (streams.server_session_windows, "sum(n)", FILES),
     (streams.words_running_count, "sum(count)", FILES),
+    (streams.words_sliding_watermark, "sum(count)", 2 * FILES),
     (streams.words_tumbling_count, "sum(count)", FILES),
     (usage.account_daily_usage, "sum(events)", FILES),
     (streams.words_sliding_count, "sum(count)", 2 * FILES),
