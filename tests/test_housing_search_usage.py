@@ -1,5 +1,7 @@
 import datetime as dt
+import json
 import pathlib
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ from data_folders import sf_dir
 from oracle import assert_same, duck
 
 from tidepool.plans import housing, search, usage
+from tidepool.sources.envelopes import ENVELOPE_SCHEMA
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -98,3 +101,20 @@ def test_a_change_of_plan_counts_from_the_next_tick(spark, tmp_path):
     found = {(r.tick.day, r.plan): r.events for r in usage.account_daily_usage(spark, str(tmp_path)).collect()}
     # No version was in force when August 1 began.
     assert found == {(2, "free"): 3, (3, "pro"): 1}
+
+
+def test_keys_of_several_ticks_are_read_at_the_same_time(spark, tmp_path, monkeypatch):
+    # Two events on two days, made up for this test; each day's read of the keys waits for the other's.
+    values = [json.dumps({"userId": "7", "timestamp": f"2024-08-0{d} 10:00:00", "api_key": "k"}).encode() for d in (1, 2)]
+    rows = [(None, value, "user_events", 0, i, dt.datetime(2024, 8, 3), None) for i, value in enumerate(values)]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/envelopes.parquet")
+    keys = "api_key string, account_id long, plan string, valid_from timestamp"
+    spark.createDataFrame([("k", 1, "free", dt.datetime(2024, 1, 1))], keys).write.parquet(f"{tmp_path}/api_keys.parquet")
+    both, in_force = threading.Barrier(2, timeout=20), usage.keys_in_force
+
+    def wait_for_both(versions, tick):
+        both.wait()
+        return in_force(versions, tick)
+
+    monkeypatch.setattr(usage, "keys_in_force", wait_for_both)
+    assert sorted(r.events for r in usage.account_daily_usage(spark, str(tmp_path)).collect()) == [1, 1]

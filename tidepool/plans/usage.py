@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from tidepool.streaming.jobs import user_event_stream
 from tidepool.streaming.runner import run_to_end
 
 DAY_SECONDS = 86_400
+#: Ticks whose keys are read at the same time; each is a few small jobs, mostly waiting.
+TICKS_AT_ONCE = 8
 KEYS_SCHEMA = "tick timestamp, api_key string, account_id long, plan string"
 
 
@@ -44,11 +48,17 @@ def count_usage(spark: SparkSession, source: str, keys_path: str, folder: str, i
         used = batch.groupBy("api_key", "tick").agg(F.count("*").alias("events"))
         used.write.mode("overwrite").parquet(f"{folder}/used/batch={batch_id}")
         used = read_back(used, f"{folder}/used/batch={batch_id}")
-        for row in used.select("tick").distinct().join(keys.read("loads"), "tick", "left_anti").orderBy("tick").collect():
-            reached, load = row.tick.astimezone(dt.UTC), keys.new_load()
+        ticks = used.select("tick").distinct().join(keys.read("loads"), "tick", "left_anti").orderBy("tick").collect()
+
+        def load_keys(load: int, reached: dt.datetime) -> None:
             versions = spark.read.parquet(keys_path).select("api_key", "account_id", "plan", "valid_from")
             keys.append("keys", load, keys_in_force(versions, reached).withColumn("tick", F.lit(reached)))
             keys.finish(load, tick=reached)
+
+        if ticks:
+            with ThreadPoolExecutor(TICKS_AT_ONCE) as pool:
+                loads = count(keys.new_load())
+                list(pool.map(load_keys, loads, [row.tick.astimezone(dt.UTC) for row in ticks]))
         known = used.join(keys.read_finished("keys"), ["tick", "api_key"])
         counts = known.groupBy("tick", "account_id", "plan").agg(F.sum("events").alias("events"))
         counts.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
