@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import payloads as P
 from tidepool.operators.quality import write_by_tag
 from tidepool.session import run_folder
+from tidepool.sinks.batches import write_batches
 from tidepool.sinks.topics import publish
 from tidepool.sources import envelopes as E
 from tidepool.sources.tables import read_back, read_table
@@ -260,13 +261,11 @@ def window_shard_batches(recs: DataFrame, window: str = "60 seconds", shards: in
 
 
 def topic_sharded_window_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """kv records batched by minute and shard; each batch is also written as its own folder."""
+    """kv records batched by minute and shard; each batch is also written to a file in a folder of its window and shard."""
     recs = E.read_topics(spark, sf_dir, "kv", "value", "timestamp")
-    folder = run_folder(spark, "kv_batches")
-    keyed = recs.withColumns({"window_start": F.window("timestamp", "60 seconds").start, "shard": shard_of(5)})
-    keyed.select("window_start", "shard", "partition", "offset", "value").repartition("window_start", "shard").write.partitionBy(
-        "window_start", "shard"
-    ).parquet(folder)
+    minute = F.date_format(F.window("timestamp", "60 seconds").start, "yyyy-MM-dd HH'%3A'mm'%3A'ss")
+    file = F.format_string("window_start=%s/shard=%d/records.parquet", minute, shard_of(5))
+    write_batches(recs.select("partition", "offset", "value", file.alias("file")), run_folder(spark, "kv_batches"), "file")
     return window_shard_batches(recs)
 
 
