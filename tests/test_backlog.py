@@ -60,5 +60,26 @@ def test_many_files_take_few_triggers(spark, landed, scratch, monkeypatch, job,
     assert 1 < len(triggers) <= R.BACKLOG_TRIGGERS + 1  # one more may close windows
 
 
+#: Jobs whose state is looked at.
+STATEFUL = [
+    events.user_events_refreshing_side_join,
+]
+
+
+@pytest.mark.parametrize("job", STATEFUL, ids=lambda job: job.__name__)
+def test_state_does_not_grow_with_the_shuffles(spark, landed, scratch, monkeypatch, job):
+    monkeypatch.setattr(f"{job.__module__}.run_folder", lambda spark, name: f"{scratch}/run")
+    monkeypatch.setattr(R, "BACKLOG_TRIGGERS", 1)
+    shuffles = spark.conf.get(R.SHUFFLE_PARTITIONS)
+    spark.conf.set(R.SHUFFLE_PARTITIONS, 30)
+    try:
+        job(spark, landed)
+        assert spark.conf.get(R.SHUFFLE_PARTITIONS) == "30"
+    finally:
+        spark.conf.set(R.SHUFFLE_PARTITIONS, shuffles)
+    partitions = {name for name in os.listdir(f"{scratch}/run/checkpoint/state/0") if name.isdigit()}
+    assert len(partitions) == R.LEAST_STATE_PARTITIONS
+
+
 def test_share_of_files():
     assert [R.share_of_files(n) for n in (0, 1, 4, 5, 80, 10**6)] == [1, 1, 1, 2, 20, R.MOST_FILES]

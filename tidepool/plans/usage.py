@@ -14,7 +14,7 @@ from tidepool.session import run_folder, use_utc
 from tidepool.sinks.loads import LoadLogs
 from tidepool.sources.tables import read_back, table_path, table_stream_path
 from tidepool.streaming.jobs import user_event_stream
-from tidepool.streaming.runner import run_to_end
+from tidepool.streaming.runner import run_to_end, start
 
 DAY_SECONDS = 86_400
 #: Ticks whose keys are read at the same time; each is a few small jobs, mostly waiting.
@@ -63,9 +63,8 @@ def count_usage(spark: SparkSession, source: str, keys_path: str, folder: str, i
         counts = known.groupBy("tick", "account_id", "plan").agg(F.sum("events").alias("events"))
         counts.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
 
-    run_to_end(
-        events.writeStream.foreachBatch(count_batch).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    )
+    writer = events.writeStream.foreachBatch(count_batch).option("checkpointLocation", f"{folder}/checkpoint")
+    run_to_end(start(spark, writer.trigger(availableNow=True)))
 
 
 def account_daily_usage(spark: SparkSession, base_dir: str, interval_seconds: int = DAY_SECONDS) -> DataFrame:

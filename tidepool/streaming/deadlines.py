@@ -57,12 +57,12 @@ def watch_requests(envelopes: DataFrame, statuses: DataFrame, folder: str, limit
     last run stopped.
     """
     R.use_disk_state(envelopes.sparkSession)
-    query = (
+    writer = (
         request_outcomes(envelopes, statuses, limit, delay).writeStream.format("parquet")
         .option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/checkpoint")
-        .outputMode("append").trigger(availableNow=True).start()
+        .outputMode("append").trigger(availableNow=True)
     )
-    return R.run_to_end(query)
+    return R.run_to_end(R.start(envelopes.sparkSession, writer))
 
 
 #: The outcomes of all requests in the tables ``envelopes`` and ``request_status``, with a limit of 10 seconds.
