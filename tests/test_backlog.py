@@ -63,6 +63,7 @@ def test_many_files_take_few_triggers(spark, landed, scratch, monkeypatch, job,
 #: Jobs whose state is looked at.
 STATEFUL = [
     events.user_events_refreshing_side_join,
+    streams.topic_to_jsonl_archive,
 ]
 
 
