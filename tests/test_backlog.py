@@ -64,6 +64,7 @@ def test_many_files_take_few_triggers(spark, landed, scratch, monkeypatch, job,
 STATEFUL = [
     events.user_events_refreshing_side_join,
     streams.topic_to_jsonl_archive,
+    streams.words_running_count,
 ]
 
 
