@@ -65,6 +65,7 @@ STATEFUL = [
     events.user_events_refreshing_side_join,
     streams.topic_to_jsonl_archive,
     streams.words_running_count,
+    streams.words_sliding_watermark,
 ]
 
 
