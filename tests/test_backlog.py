@@ -66,6 +66,7 @@ STATEFUL = [
     streams.topic_to_jsonl_archive,
     streams.words_running_count,
     streams.words_sliding_watermark,
+    streams.words_tumbling_count,
 ]
 
 
