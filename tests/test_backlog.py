@@ -67,6 +67,7 @@ STATEFUL = [
     streams.words_running_count,
     streams.words_sliding_watermark,
     streams.words_tumbling_count,
+    streams.words_sliding_count,
 ]
 
 
