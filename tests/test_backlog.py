@@ -68,6 +68,7 @@ STATEFUL = [
     streams.words_sliding_watermark,
     streams.words_tumbling_count,
     streams.words_sliding_count,
+    streams.server_session_windows,
 ]
 
 
